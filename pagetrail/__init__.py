@@ -14,4 +14,13 @@ Subpackages:
   event jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python functions shipped to executors (the page-file writer and
+# the top-k score formatter) are serialized by value, so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pagetrail.operators import degrees as deg
 from pagetrail.operators import pagerank as pr
-from pagetrail.operators.links import filter_links, graph_edges, stored_links
+from pagetrail.operators import links as lk
+from pagetrail.operators.links import graph_edges, stored_links
 from pagetrail.sources import pages as pg
 from pagetrail.sources.tables import page_files, page_manifest, page_set
 
@@ -47,9 +48,9 @@ def extract_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_links(vertices_of(spark, base_dir), page_files(spark, base_dir))
 
 
-def filter_links_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def filter_links(spark: SparkSession, base_dir: str) -> DataFrame:
     vertices = vertices_of(spark, base_dir)
-    return filter_links(stored_links(vertices, page_files(spark, base_dir)), vertices)
+    return lk.filter_links(stored_links(vertices, page_files(spark, base_dir)), vertices)
 
 
 def out_degree(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,3 +142,14 @@ def pagerank_trace(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.top_pages(pagerank_result(spark, base_dir).ranks, 5)
+
+
+def link_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pagetrail.operators.traversal import link_components as components
+    return components(*edges_of(spark, base_dir))
+
+
+def hop_distance_from_hub(spark: SparkSession, base_dir: str, start: int = 0) -> DataFrame:
+    from pagetrail.operators.traversal import hop_distance
+    vertices, edges = edges_of(spark, base_dir)
+    return hop_distance(vertices, edges, start)
