@@ -74,11 +74,12 @@ def declared_country(headers: Column) -> Column:
 
 
 def request_fields(requests: DataFrame, prefix: str = DEFAULT_PREFIX,
-                   blocklist=BLOCKLIST) -> DataFrame:
+                   blocklist=BLOCKLIST, deduplicate: bool = True) -> DataFrame:
     """One row per distinct request with every derived field the decisions
     need: method_upper, allowed, file, object, country, blocked, client_ip.
-    Works on batch and streaming DataFrames alike."""
-    reqs = distinct_requests(requests)
+    Works on batch and streaming DataFrames alike; pass
+    ``deduplicate=False`` when the caller has already removed copies."""
+    reqs = distinct_requests(requests) if deduplicate else requests
     file = resolved_file(F.col("query"), F.col("path"), prefix)
     return (reqs.select(
         "request_id", "received_at", "path", "remote_addr",
