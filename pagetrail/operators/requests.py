@@ -78,18 +78,45 @@ def request_fields(requests: DataFrame, prefix: str = DEFAULT_PREFIX,
     """One row per distinct request with every derived field the decisions
     need: method_upper, allowed, file, object, country, blocked, client_ip.
     Works on batch and streaming DataFrames alike; pass
-    ``deduplicate=False`` when the caller has already removed copies."""
-    reqs = distinct_requests(requests) if deduplicate else requests
-    file = resolved_file(F.col("query"), F.col("path"), prefix)
-    return (reqs.select(
+    ``deduplicate=False`` when the caller has already removed copies.
+
+    Copies of a request are identical rows, so the fields are derived
+    first and the copies dropped afterwards: the de-duplication shuffle
+    (or streaming state) then carries a few short strings per request
+    instead of its header and query maps. In batch the derived rows of
+    copies are equal, so a plain ``distinct`` (a hash aggregation on the
+    row, with map-side combining) removes them; a stream keeps the request
+    ids seen in its state store.
+
+    Intermediate values get their own projection step, so that each map
+    lookup and regular expression is evaluated once per row rather than
+    once per reference."""
+    head = prefix.strip("/") + "/"
+    staged = (requests.where(F.col("request_id").isNotNull()).select(
         "request_id", "received_at", "path", "remote_addr",
         method_upper(F.col("method")).alias("method_upper"),
-        file.alias("file"),
+        ustrip(query_value(F.col("query"), "file")).alias("_param"),
+        F.try_element_at(F.filter(F.split(F.coalesce(F.col("path"), F.lit("")), "/"), lambda s: s != F.lit("")),
+                         F.lit(-1)).alias("_segment"),
         declared_country(F.col("headers")).alias("country"),
-        client_ip(F.col("headers"), F.col("remote_addr")).alias("client_ip"))
-        .withColumn("allowed", F.col("method_upper") == "GET")
-        .withColumn("object", object_key(F.col("file"), prefix))
-        .withColumn("blocked", F.col("country").isin(*blocklist)))
+        ustrip(header_value(F.col("headers"), "X-Forwarded-For")).alias("_forwarded")))
+    staged = staged.select(
+        "request_id", "received_at", "path", "remote_addr", "method_upper", "country",
+        F.regexp_replace(F.when(F.col("_param") != "", F.col("_param"))
+                         .otherwise(F.coalesce("_segment", F.lit(""))), "^/+", "").alias("_name"),
+        F.when(F.col("_forwarded") != "", ustrip(F.substring_index("_forwarded", ",", 1)))
+        .otherwise(F.col("remote_addr")).alias("client_ip"))
+    derived = staged.select(
+        "request_id", "received_at", "path", "remote_addr", "method_upper",
+        F.when(F.col("_name").startswith(head), F.substring("_name", len(head) + 1, 1 << 30))
+        .otherwise(F.col("_name")).alias("file"),
+        "country", "client_ip")
+    if deduplicate:
+        derived = derived.dropDuplicates(["request_id"]) if derived.isStreaming else derived.distinct()
+    return (derived
+            .withColumn("allowed", F.col("method_upper") == "GET")
+            .withColumn("object", object_key(F.col("file"), prefix))
+            .withColumn("blocked", F.col("country").isin(*blocklist)))
 
 
 def flag_methods(fields: DataFrame) -> DataFrame:

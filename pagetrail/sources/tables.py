@@ -20,20 +20,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster when it has fewer input splits
+    than there are task slots.
+
+    Decoding pages, matching links and parsing headers or JSON is CPU work
+    per row; a table stored as a few large row groups would otherwise run
+    it in a few tasks. Large tables have far more splits than slots, and
+    for them this is a no-op: no shuffle is added."""
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def page_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "page_manifest")
 
 
 def page_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "page_files")
+    return spread(read_table(spark, base_dir, "page_files"))
 
 
 def http_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "http_requests")
+    return spread(read_table(spark, base_dir, "http_requests"))
 
 
 def topic_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "topic_messages")
+    return spread(read_table(spark, base_dir, "topic_messages"))
 
 
 def page_set(manifest: DataFrame) -> DataFrame:
