@@ -15,11 +15,23 @@ from pyspark.sql import functions as F
 from pagetrail.session import shared_dir
 
 
-def _freeze(df: DataFrame) -> DataFrame:
+def _freeze(df: DataFrame, measure=None):
+    """Compute ``df`` once and cut it from its lineage. With ``measure`` (an
+    aggregate column), return ``(stored, value)``: the aggregate is the one
+    action, it fills the cache and the checkpoint is written from it."""
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = cached.checkpoint(eager=True)
+    if measure is None:
+        stored = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return stored
+    stored = cached.checkpoint(eager=False)
+    value = stored.agg(measure).first()[0]
     cached.unpersist()
-    return stored
+    return stored, value
+
+
+def _label_sum():
+    return F.sum(F.col("label").cast("decimal(38,0)"))
 
 
 def link_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -39,8 +51,8 @@ def link_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
              .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
     adjacent = _freeze(pairs.select(F.col("a").alias("node"), F.col("b").alias("nbr"))
                        .union(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr"))))
-    labels = _freeze(vertices.select(F.col("page_id").alias("node"), F.col("page_id").alias("label")))
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    labels, total = _freeze(vertices.select(F.col("page_id").alias("node"), F.col("page_id").alias("label")),
+                            _label_sum())
     for _ in range(max_rounds):
         seen = (adjacent.join(labels.select(F.col("node").alias("nbr"), F.col("label").alias("nl")), "nbr")
                 .groupBy("node").agg(F.min("nl").alias("nl")))
@@ -49,9 +61,7 @@ def link_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
         hop = spread.select(F.col("node").alias("via"), F.col("label").alias("far"))
         jumped = (spread.join(hop, spread["label"] == hop["via"], "left")
                   .select("node", F.least("label", F.coalesce("far", "label")).alias("label")))
-        nxt = _freeze(jumped)
-        new_total = nxt.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        labels = nxt
+        labels, new_total = _freeze(jumped, _label_sum())
         if new_total == total:
             break
         total = new_total
@@ -66,16 +76,16 @@ def hop_distance(vertices: DataFrame, edges: DataFrame, start: int = 0, max_roun
     edges (persisted once) and removes pages already reached."""
     shared_dir(vertices.sparkSession)
     origin = vertices.where(F.col("page_id") == F.lit(start)).select("page_id", F.lit(0).alias("hops"))
-    reached = _freeze(origin)
-    frontier = reached.select("page_id")
-    if frontier.count() == 0:
+    reached, found = _freeze(origin, F.count(F.lit(1)))
+    if found == 0:
         return reached
+    frontier = reached.select("page_id")
     links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     for k in range(1, max_rounds + 1):
         step = (frontier.join(links, frontier["page_id"] == links["src"]).select(F.col("dst").alias("page_id"))
                 .distinct().join(reached.select("page_id"), "page_id", "left_anti"))
-        frontier = _freeze(step)
-        if frontier.count() == 0:
+        frontier, found = _freeze(step, F.count(F.lit(1)))
+        if found == 0:
             break
         reached = _freeze(reached.union(frontier.select("page_id", F.lit(k).alias("hops"))))
     links.unpersist()
