@@ -18,8 +18,18 @@ from pyspark.sql import functions as F
 from pagetrail.functions.text import WS_CLASS, decimal_digits_to_ascii, decode_utf8
 from pagetrail.sources.pages import DEFAULT_PREFIX, files_by_page_id
 
-# The link pattern; (?U) gives \s and \d their Unicode meaning.
-LINK_PATTERN = r'(?iU)<a' + WS_CLASS + r'+HREF="(\d+)\.html"'
+def _any_case(word: str) -> str:
+    """Regex matching ``word`` in any letter case. For the letters of the
+    link pattern, Unicode case-insensitive matching pairs each only with
+    its ASCII counterpart, so explicit classes are exact - and, unlike the
+    (?i) flag, leave the regex engine a literal to scan for."""
+    return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in word)
+
+
+# The link pattern '<a', white space, 'HREF="', digits, '.html"', ignoring
+# case; (?U) gives \s and \d their Unicode meaning.
+LINK_PATTERN = ("(?U)<" + _any_case("a") + WS_CLASS + "+" + _any_case("HREF") + '="(\\d+)\\.'
+                + _any_case("html") + '"')
 
 
 def link_targets(html) -> F.Column:
