@@ -64,3 +64,22 @@ def test_link_analysis_row(spark):
         [round(x, 9) for x in row["in_stats"]["quintiles"]] == [0, 0.6, 1, 1, 1.8, 3]
     assert [t["page"] for t in row["top_pages"]] == ["2.html", "0.html", "1.html", "3.html"]
     assert report.total_seconds >= report.rank_seconds >= 0
+
+
+def test_page_folder_scan_round_trip(spark, scratch):
+    pages = spark.createDataFrame([(1, "<a href=\"2.html\">".encode()), (2, b""), (3, b"x\xffy")],
+                                  "page_id long, content binary")
+    folder = os.path.join(scratch, "pages")
+    written = fl.write_page_files(pages, folder)
+    open(os.path.join(folder, "007.html"), "w").write("not a page name")
+    listed = spark.createDataFrame([(1,), (2,), (3,)], "page_id long")
+    got = {r["page_id"]: r["html"] for r in fl.scan_page_folder(spark, folder + "/", listed, written).collect()}
+    assert got == {1: '<a href="2.html">', 2: "", 3: "x�y"}
+
+
+def test_object_folder_scan(spark, scratch):
+    os.makedirs(os.path.join(scratch, "html-pages", "deep"))
+    open(os.path.join(scratch, "html-pages", "1.html"), "w").write("one")
+    open(os.path.join(scratch, "html-pages", "deep", "café.html"), "w").write("two!")
+    got = {r["object"]: r["size"] for r in fl.scan_object_folder(spark, scratch).collect()}
+    assert got == {"html-pages/1.html": 3, "html-pages/deep/café.html": 4}
