@@ -135,3 +135,21 @@ def approx_top_requested_files(fields: DataFrame, support: float = 0.01) -> Data
     total = named.agg(_count()).scalar()
     counts = named.groupBy("object").agg(_count().alias("requests"))
     return counts.where(F.col("requests") >= F.lit(support) * total)
+
+
+def country_outcomes(classified: DataFrame) -> DataFrame:
+    """``(country, outcome, requests)``: requests per declared country (as
+    stripped) and outcome. Spellings that differ from a blocklist entry only
+    in case or inner spacing are served, not refused; this report shows how
+    much traffic such variants carry."""
+    return classified.groupBy("country", "outcome").agg(_count().alias("requests"))
+
+
+def orphan_page_traffic(orphans: DataFrame, classified: DataFrame, prefix: str = "html-pages") -> DataFrame:
+    """``(page_id, requests)``: listed pages that no link points to but that
+    were still served, with their successful request counts - traffic that
+    arrives from outside the link graph."""
+    served = (classified.where(F.col("outcome") == "ok").groupBy("object")
+              .agg(_count().alias("requests")))
+    keyed = orphans.select("page_id", page_key(F.col("page_id"), prefix).alias("object"))
+    return keyed.join(served, "object").select("page_id", "requests")

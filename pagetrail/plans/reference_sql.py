@@ -240,6 +240,12 @@ FROM c GROUP BY client_ip ORDER BY requests DESC, client_ip LIMIT 10""",
     "empty_client_ips": REQUESTS_CTE + f"""
 SELECT request_id, xff_raw AS forwarded_for, remote_addr FROM c
 WHERE xff <> '' AND {_strip("split_part(xff, ',', 1)")} = ''""",
+    "country_outcomes": REQUESTS_CTE + """
+SELECT country, outcome, count(*) AS requests FROM c GROUP BY country, outcome""",
+    "orphan_page_traffic": LINKS_CTE + "," + REQUESTS_CTE.strip()[len("WITH"):] + """
+SELECT d.page_id, count(*) AS requests
+FROM deg d JOIN c ON c.object = 'html-pages/' || CAST(d.page_id AS VARCHAR) || '.html'
+WHERE d.in_degree = 0 AND c.outcome = 'ok' GROUP BY d.page_id""",
     "duplicate_messages": """
 SELECT message_id, count(*) AS deliveries, min(publish_time) AS first_publish
 FROM topic_messages GROUP BY message_id HAVING count(*) > 1""",

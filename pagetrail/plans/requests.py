@@ -104,3 +104,15 @@ def approx_distinct_clients_per_country(spark, base_dir):
 
 def approx_top_requested_files(spark, base_dir):
     return tr.approx_top_requested_files(fields_of(spark, base_dir))
+
+
+def country_outcomes(spark, base_dir):
+    return tr.country_outcomes(classified_of(spark, base_dir))
+
+
+def orphan_page_traffic(spark, base_dir):
+    from pagetrail.operators import degrees as deg
+    from pagetrail.operators.links import graph_edges
+    vertices = page_set(page_manifest(spark, base_dir))
+    orphans = deg.orphan_pages(vertices, graph_edges(vertices, page_files(spark, base_dir)))
+    return tr.orphan_page_traffic(orphans, classified_of(spark, base_dir))
