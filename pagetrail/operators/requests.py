@@ -51,24 +51,10 @@ def method_upper(method: Column) -> Column:
     return F.upper(F.coalesce(method, F.lit("")))
 
 
-def resolved_file(query: Column, path: Column, prefix: str = DEFAULT_PREFIX) -> Column:
-    head = prefix.strip("/") + "/"
-    param = ustrip(query_value(query, "file"))
-    segments = F.filter(F.split(F.coalesce(path, F.lit("")), "/"), lambda s: s != F.lit(""))
-    name = F.when(param != "", param).otherwise(F.coalesce(F.try_element_at(segments, F.lit(-1)), F.lit("")))
-    name = F.regexp_replace(name, "^/+", "")
-    return F.when(name.startswith(head), F.substring(name, len(head) + 1, 1 << 30)).otherwise(name)
-
-
 def object_key(file: Column, prefix: str = DEFAULT_PREFIX) -> Column:
     return F.regexp_replace(F.concat(F.lit(prefix.strip("/") + "/"), file), "^/+", "")
 
 
-def client_ip(headers: Column, remote_addr: Column) -> Column:
-    forwarded = ustrip(header_value(headers, "X-Forwarded-For"))
-    return F.when(forwarded != "", ustrip(F.substring_index(forwarded, ",", 1))).otherwise(remote_addr)
-
-
 def declared_country(headers: Column) -> Column:
     return ustrip(header_value(headers, "X-Country"))
 

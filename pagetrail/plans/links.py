@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.operators import degrees as deg
-from pagetrail.operators import pagerank as pr
 from pagetrail.operators import links as lk
+from pagetrail.operators import pagerank as pr
+from pagetrail.operators import traversal as tv
 from pagetrail.operators.links import graph_edges, stored_links
 from pagetrail.sources import pages as pg
 from pagetrail.sources.tables import page_files, page_manifest, page_set
@@ -145,11 +146,9 @@ def top_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def link_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    from pagetrail.operators.traversal import link_components as components
-    return components(*edges_of(spark, base_dir))
+    return tv.link_components(*edges_of(spark, base_dir))
 
 
 def hop_distance_from_hub(spark: SparkSession, base_dir: str, start: int = 0) -> DataFrame:
-    from pagetrail.operators.traversal import hop_distance
     vertices, edges = edges_of(spark, base_dir)
-    return hop_distance(vertices, edges, start)
+    return tv.hop_distance(vertices, edges, start)
