@@ -124,7 +124,7 @@ def top_by(df: DataFrame, k: int, *order) -> DataFrame:
     ``rank``. Planned as a bounded top-k (TakeOrderedAndProject); only
     ``k`` rows reach the numbering step."""
     top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return top.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
 
 
 def hub_pages(vertices: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
