@@ -49,8 +49,11 @@ def link_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
     shared_dir(vertices.sparkSession)
     pairs = (edges.where(F.col("src") != F.col("dst"))
              .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    # Both directions of every distinct pair, hash-partitioned by neighbour
+    # once: each round joins the changing labels to it without moving it.
     adjacent = _freeze(pairs.select(F.col("a").alias("node"), F.col("b").alias("nbr"))
-                       .union(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr"))))
+                       .union(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr")))
+                       .repartition("nbr"))
     labels, total = _freeze(vertices.select(F.col("page_id").alias("node"), F.col("page_id").alias("label")),
                             _label_sum())
     for _ in range(max_rounds):
@@ -80,7 +83,9 @@ def hop_distance(vertices: DataFrame, edges: DataFrame, start: int = 0, max_roun
     if found == 0:
         return reached
     frontier = reached.select("page_id")
-    links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # Distinct edges hash-partitioned by source once: each round shuffles
+    # only the frontier to meet them.
+    links = edges.select("src", "dst").distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     for k in range(1, max_rounds + 1):
         step = (frontier.join(links, frontier["page_id"] == links["src"]).select(F.col("dst").alias("page_id"))
                 .distinct().join(reached.select("page_id"), "page_id", "left_anti"))
