@@ -101,7 +101,10 @@ def top_clients(spark, base_dir):
 
 
 def approx_distinct_clients_per_country(spark, base_dir):
-    return tr.approx_distinct_clients_per_country(fields_of(spark, base_dir))
+    # Distinct counts do not change when a request's copies are counted
+    # again, so this report skips the de-duplication shuffle.
+    fields = rq.request_fields(http_requests(spark, base_dir), deduplicate=False)
+    return tr.approx_distinct_clients_per_country(fields)
 
 
 def approx_top_requested_files(spark, base_dir):
