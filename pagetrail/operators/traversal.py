@@ -49,11 +49,12 @@ def link_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
     shared_dir(vertices.sparkSession)
     pairs = (edges.where(F.col("src") != F.col("dst"))
              .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
-    # Both directions of every distinct pair, hash-partitioned by neighbour
-    # once: each round joins the changing labels to it without moving it.
+    # Both directions of every distinct pair. It is not pre-partitioned by
+    # neighbour: a hub neighbour would then fill one cached partition that
+    # no task split can reach, while a per-round shuffle lets adaptive
+    # execution split the hub's rows across tasks.
     adjacent = _freeze(pairs.select(F.col("a").alias("node"), F.col("b").alias("nbr"))
-                       .union(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr")))
-                       .repartition("nbr"))
+                       .union(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr"))))
     labels, total = _freeze(vertices.select(F.col("page_id").alias("node"), F.col("page_id").alias("label")),
                             _label_sum())
     for _ in range(max_rounds):
