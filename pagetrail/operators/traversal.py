@@ -69,6 +69,8 @@ def link_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
         if new_total == total:
             break
         total = new_total
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("node").alias("page_id"), F.col("label").alias("component"))
 
 
@@ -94,5 +96,7 @@ def hop_distance(vertices: DataFrame, edges: DataFrame, start: int = 0, max_roun
         if found == 0:
             break
         reached = _freeze(reached.union(frontier.select("page_id", F.lit(k).alias("hops"))))
+    else:
+        raise RuntimeError(f"search did not finish within {max_rounds} rounds")
     links.unpersist()
     return reached
