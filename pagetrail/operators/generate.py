@@ -48,7 +48,9 @@ def indexed_pages(vertices: DataFrame) -> DataFrame:
     ordered = (vertices.select("page_id").repartitionByRange("page_id").sortWithinPartitions("page_id")
                .select("page_id", F.spark_partition_id().alias("part"),
                        F.monotonically_increasing_id().alias("mono")))
-    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
+    cached = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = cached.checkpoint(eager=True)
+    cached.unpersist()
     sizes = sorted((r["part"], r["n"]) for r in ordered.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = {}, 0
     for part, n in sizes:
