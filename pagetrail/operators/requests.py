@@ -60,7 +60,7 @@ def declared_country(headers: Column) -> Column:
 
 
 def request_fields(requests: DataFrame, prefix: str = DEFAULT_PREFIX,
-                   blocklist=BLOCKLIST, deduplicate: bool = True) -> DataFrame:
+                   blocklist=BLOCKLIST, deduplicate: bool = True, compact: bool = False) -> DataFrame:
     """One row per distinct request with every derived field the decisions
     need: method_upper, allowed, file, object, country, blocked, client_ip.
     Works on batch and streaming DataFrames alike; pass
@@ -76,7 +76,9 @@ def request_fields(requests: DataFrame, prefix: str = DEFAULT_PREFIX,
 
     Intermediate values get their own projection step, so that each map
     lookup and regular expression is evaluated once per row rather than
-    once per reference."""
+    once per reference. ``compact`` leaves out the raw ``path`` and
+    ``remote_addr`` (paths can be kilobytes long), for reports that use
+    neither, so the de-duplication shuffle does not carry them."""
     head = prefix.strip("/") + "/"
     staged = (requests.where(F.col("request_id").isNotNull()).select(
         "request_id", "received_at", "path", "remote_addr",
@@ -92,8 +94,9 @@ def request_fields(requests: DataFrame, prefix: str = DEFAULT_PREFIX,
                          .otherwise(F.coalesce("_segment", F.lit(""))), "^/+", "").alias("_name"),
         F.when(F.col("_forwarded") != "", ustrip(F.substring_index("_forwarded", ",", 1)))
         .otherwise(F.col("remote_addr")).alias("client_ip"))
+    raw = [] if compact else ["path", "remote_addr"]
     derived = staged.select(
-        "request_id", "received_at", "path", "remote_addr", "method_upper",
+        "request_id", "received_at", *raw, "method_upper",
         F.when(F.col("_name").startswith(head), F.substring("_name", len(head) + 1, 1 << 30))
         .otherwise(F.col("_name")).alias("file"),
         "country", "client_ip")

@@ -136,7 +136,7 @@ def rank_vs_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     vertices = page_set(page_manifest(spark, base_dir))
     files = page_files(spark, base_dir)
     ranks = pr.pagerank(vertices, graph_edges(vertices, files)).ranks
-    classified = rq.classify(rq.request_fields(http_requests(spark, base_dir)), rq.object_sizes(files))
+    classified = rq.classify(rq.request_fields(http_requests(spark, base_dir), compact=True), rq.object_sizes(files))
     served = (classified.where(F.col("outcome") == "ok").groupBy("object")
               .agg(F.count(F.lit(1)).alias("requests")))
     keyed = ranks.select("page_id", "score", pg.page_key(F.col("page_id")).alias("object"))

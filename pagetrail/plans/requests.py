@@ -12,36 +12,42 @@ from pagetrail.operators.links import graph_edges
 from pagetrail.sources.tables import http_requests, page_files, page_manifest, page_set
 
 
-def fields_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rq.request_fields(http_requests(spark, base_dir))
+def fields_of(spark: SparkSession, base_dir: str, compact: bool = False) -> DataFrame:
+    return rq.request_fields(http_requests(spark, base_dir), compact=compact)
 
 
-def classified_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rq.classify(fields_of(spark, base_dir), rq.object_sizes(page_files(spark, base_dir)))
+def classified_of(spark: SparkSession, base_dir: str, compact: bool = False) -> DataFrame:
+    return rq.classify(fields_of(spark, base_dir, compact), rq.object_sizes(page_files(spark, base_dir)))
+
+
+def report_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classified requests without the raw path and peer address, which no
+    traffic report reads."""
+    return classified_of(spark, base_dir, compact=True)
 
 
 def flag_methods(spark, base_dir):
-    return rq.flag_methods(fields_of(spark, base_dir))
+    return rq.flag_methods(fields_of(spark, base_dir, compact=True))
 
 
 def resolve_files(spark, base_dir):
-    return rq.resolve_files(fields_of(spark, base_dir))
+    return rq.resolve_files(fields_of(spark, base_dir, compact=True))
 
 
 def resolve_client_ips(spark, base_dir):
-    return rq.resolve_client_ips(fields_of(spark, base_dir))
+    return rq.resolve_client_ips(fields_of(spark, base_dir, compact=True))
 
 
 def flag_countries(spark, base_dir):
-    return rq.flag_countries(fields_of(spark, base_dir))
+    return rq.flag_countries(fields_of(spark, base_dir, compact=True))
 
 
 def lookup_objects(spark, base_dir):
-    return rq.lookup_objects(fields_of(spark, base_dir), rq.object_sizes(page_files(spark, base_dir)))
+    return rq.lookup_objects(fields_of(spark, base_dir, compact=True), rq.object_sizes(page_files(spark, base_dir)))
 
 
 def classify_requests(spark, base_dir):
-    return rq.classify_requests(classified_of(spark, base_dir))
+    return rq.classify_requests(report_input(spark, base_dir))
 
 
 def access_log(spark, base_dir):
@@ -57,47 +63,47 @@ def empty_client_ips(spark, base_dir):
 
 
 def outcome_counts(spark, base_dir):
-    return tr.outcome_counts(classified_of(spark, base_dir))
+    return tr.outcome_counts(report_input(spark, base_dir))
 
 
 def hourly_outcome_counts(spark, base_dir):
-    return tr.hourly_outcome_counts(classified_of(spark, base_dir))
+    return tr.hourly_outcome_counts(report_input(spark, base_dir))
 
 
 def blocked_by_country(spark, base_dir):
-    return tr.blocked_by_country(classified_of(spark, base_dir))
+    return tr.blocked_by_country(report_input(spark, base_dir))
 
 
 def top_blocked_clients(spark, base_dir):
-    return tr.top_blocked_clients(classified_of(spark, base_dir))
+    return tr.top_blocked_clients(report_input(spark, base_dir))
 
 
 def top_requested_files(spark, base_dir):
-    return tr.top_requested_files(classified_of(spark, base_dir))
+    return tr.top_requested_files(report_input(spark, base_dir))
 
 
 def bytes_served_per_object(spark, base_dir):
-    return tr.bytes_served_per_object(classified_of(spark, base_dir))
+    return tr.bytes_served_per_object(report_input(spark, base_dir))
 
 
 def missing_file_requests(spark, base_dir):
-    return tr.missing_file_requests(classified_of(spark, base_dir))
+    return tr.missing_file_requests(report_input(spark, base_dir))
 
 
 def client_outcome_profile(spark, base_dir):
-    return tr.client_outcome_profile(classified_of(spark, base_dir))
+    return tr.client_outcome_profile(report_input(spark, base_dir))
 
 
 def method_counts(spark, base_dir):
-    return tr.method_counts(fields_of(spark, base_dir))
+    return tr.method_counts(fields_of(spark, base_dir, compact=True))
 
 
 def unrequested_pages(spark, base_dir):
-    return tr.unrequested_pages(page_set(page_manifest(spark, base_dir)), classified_of(spark, base_dir))
+    return tr.unrequested_pages(page_set(page_manifest(spark, base_dir)), report_input(spark, base_dir))
 
 
 def top_clients(spark, base_dir):
-    return tr.top_clients(fields_of(spark, base_dir))
+    return tr.top_clients(fields_of(spark, base_dir, compact=True))
 
 
 def approx_distinct_clients_per_country(spark, base_dir):
@@ -108,14 +114,14 @@ def approx_distinct_clients_per_country(spark, base_dir):
 
 
 def approx_top_requested_files(spark, base_dir):
-    return tr.approx_top_requested_files(fields_of(spark, base_dir))
+    return tr.approx_top_requested_files(fields_of(spark, base_dir, compact=True))
 
 
 def country_outcomes(spark, base_dir):
-    return tr.country_outcomes(classified_of(spark, base_dir))
+    return tr.country_outcomes(report_input(spark, base_dir))
 
 
 def orphan_page_traffic(spark, base_dir):
     vertices = page_set(page_manifest(spark, base_dir))
     orphans = deg.orphan_pages(vertices, graph_edges(vertices, page_files(spark, base_dir)))
-    return tr.orphan_page_traffic(orphans, classified_of(spark, base_dir))
+    return tr.orphan_page_traffic(orphans, report_input(spark, base_dir))
