@@ -9,7 +9,7 @@ distinct degree values, which stays small whatever the page count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUINTILES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
@@ -119,12 +119,19 @@ def degree_histogram(degrees: DataFrame) -> DataFrame:
     return _by_direction(degrees).groupBy("direction", "degree").agg(F.count(F.lit(1)).alias("pages"))
 
 
-def top_by(df: DataFrame, k: int, *order) -> DataFrame:
-    """The first ``k`` rows in the given order, numbered from 1 as
-    ``rank``. Planned as a bounded top-k (TakeOrderedAndProject); only
-    ``k`` rows reach the numbering step."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+def top_by(df: DataFrame, k: int, highest: str, tie_break: str) -> DataFrame:
+    """The ``k`` rows with the largest ``highest`` (ties: smallest
+    ``tie_break``, a unique key), numbered from 1 as ``rank``.
+
+    The limit is planned as a bounded top-k (TakeOrderedAndProject); the
+    ``k`` survivors are then gathered into one sorted array and numbered by
+    position, so no window function and no driver round trip is needed."""
+    top = df.orderBy(F.desc(highest), F.asc(tie_break)).limit(k)
+    key = F.struct((-F.col(highest)).alias("_first"), F.col(tie_break).alias("_then"),
+                   F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
+    packed = top.agg(F.array_sort(F.collect_list(key)).alias("_rows"))
+    return (packed.select(F.posexplode("_rows").alias("_pos", "_r"))
+            .select((F.col("_pos") + 1).alias("rank"), "_r._row.*"))
 
 
 def hub_pages(vertices: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
@@ -136,7 +143,7 @@ def hub_pages(vertices: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
     scored = (vertices.join(per_dst, "page_id", "left")
               .select("page_id", F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"),
                       F.coalesce("sources", F.lit(0)).cast("long").alias("sources")))
-    return top_by(scored, k, F.desc("in_degree"), F.asc("page_id")) \
+    return top_by(scored, k, "in_degree", "page_id") \
         .select(F.col("rank").cast("int"), "page_id", "in_degree", "sources")
 
 

@@ -40,7 +40,7 @@ def top_blocked_clients(classified: DataFrame, k: int = 10) -> DataFrame:
     per_client = (classified.where(F.col("outcome") == "forbidden_country")
                   .groupBy("client_ip")
                   .agg(_count().alias("requests"), F.array_sort(F.collect_set("country")).alias("countries")))
-    return top_by(per_client, k, F.desc("requests"), F.asc("client_ip")) \
+    return top_by(per_client, k, "requests", "client_ip") \
         .select(F.col("rank").cast("int"), "client_ip", "requests", "countries")
 
 
@@ -61,7 +61,7 @@ def bytes_served_per_object(classified: DataFrame) -> DataFrame:
 
 def top_requested_files(classified: DataFrame, k: int = 10) -> DataFrame:
     served = served_objects(classified).select("object", "requests", "bytes")
-    return top_by(served, k, F.desc("requests"), F.asc("object")) \
+    return top_by(served, k, "requests", "object") \
         .select(F.col("rank").cast("int"), "object", "requests", "bytes")
 
 
@@ -98,7 +98,7 @@ def unrequested_pages(vertices: DataFrame, classified: DataFrame, prefix: str =
 def top_clients(fields: DataFrame, k: int = 10) -> DataFrame:
     per_client = fields.groupBy("client_ip").agg(_count().alias("requests"))
     total = fields.agg(_count()).scalar()
-    top = top_by(per_client, k, F.desc("requests"), F.asc("client_ip"))
+    top = top_by(per_client, k, "requests", "client_ip")
     return top.select(F.col("rank").cast("int"), "client_ip", "requests",
                       (F.col("requests") / total).alias("share"))
 
