@@ -1,0 +1,37 @@
+"""Storing intermediate tables and numbering rows across partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pagetrail.session import run_dir
+
+
+def keep(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to the cluster's shared folder and read it back, so
+    that later uses neither recompute it nor depend on the executors that
+    computed it."""
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def number_rows(df: DataFrame, *order: Column | str, column: str = "position") -> DataFrame:
+    """Add each row's 0-based, gapless position in the order of ``order``.
+
+    Spark range-partitions and sorts the rows; a position is the row's place
+    in its partition plus the rows of the partitions before it. Only the
+    partition sizes (one row per partition) meet in one task and are
+    broadcast. The sort samples its input, so pass columns that are cheap
+    to compute or already stored."""
+    stamped = keep(df.orderBy(*order).withColumn("_stamp", F.monotonically_increasing_id()), "numbered")
+    # A stamp holds the partition above bit 33 and the place in it below.
+    part = F.shiftright("_stamp", 33)
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (stamped.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_part", F.coalesce(before, F.lit(0)).alias("_before")))
+    place = F.col("_stamp").bitwiseAND(F.lit((1 << 33) - 1))
+    return (stamped.join(F.broadcast(offsets), part == F.col("_part"))
+            .select(*df.columns, (F.col("_before") + place).alias(column)))
