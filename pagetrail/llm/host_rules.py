@@ -76,28 +76,29 @@ def host_rates(judged: DataFrame, host: str = "host", failed: str = "base_failed
     return hosts.select(host, ((F.col("bad") + mean * weight) / (F.col("n") + weight)).alias("rate"))
 
 
-def judge(documents: DataFrame, *columns: str) -> DataFrame:
-    """Judge documents by their counts, then by their host (``source``).
-
-    Returns ``(doc, counts, base_failed, host_rate, kept)``; ``doc`` holds the
-    named input columns, or all. The texts are read once: counts and ``doc``
-    are stored before hosts are rated, so name only the columns you need."""
-    counted = keep(documents.select(F.struct(*(columns or "*")).alias("doc"), F.col("source").alias("host"),
-                                    count_text(F.col("text")).alias("counts"))
-                   .withColumn("base_failed", fails(F.col("counts"))), "host-rules")
-    rates = host_rates(counted).withColumnRenamed("host", "rated")
-    return (counted.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left")
-            .select("doc", "counts", "base_failed", F.col("rate").alias("host_rate"),
-                    (~F.col("base_failed") & (F.col("rate") <= MAX_HOST_RATE)).alias("kept")))
+def _counted(documents: DataFrame) -> DataFrame:
+    return keep(documents.select("doc_id", F.col("source").alias("host"), count_text(F.col("text")).alias("counts"))
+                .withColumn("base_failed", fails(F.col("counts"))), "quality-counts")
 
 
 def count_documents(documents: DataFrame) -> DataFrame:
-    """The verdict on every document with its counts: ``(doc_id, n_words,
-    word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept)``."""
-    return judge(documents, "doc_id").select("doc.doc_id", "counts.*", "base_failed", "kept")
+    """Judge documents by their counts, then by their host (``source``):
+    ``(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    base_failed, host_rate, kept)``."""
+    counted = _counted(documents)
+    rates = host_rates(counted).withColumnRenamed("host", "rated")
+    return (counted.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left")
+            .select("doc_id", "counts.*", "base_failed", F.col("rate").alias("host_rate"),
+                    (~F.col("base_failed") & (F.col("rate") <= MAX_HOST_RATE)).alias("kept")))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that pass their own rules and their host's, with all
-    their columns."""
-    return judge(documents).where("kept").select("doc.*")
+    """The documents that pass their own rules and their host's, with all their
+    columns. Documents are counted again while they are read, and only the hosts
+    that fail are stored to be joined: their table's size is then known, so
+    texts aren't shuffled unless failing hosts are very many."""
+    failing = keep(host_rates(_counted(documents)).where(F.col("rate") > MAX_HOST_RATE)
+                   .select(F.col("host").alias("failing")), "failing-hosts")
+    return (documents.select(F.struct("*").alias("doc"), F.col("source").alias("host"),
+                             fails(count_text(F.col("text"))).alias("failed")).where(~F.col("failed"))
+            .join(failing, F.col("host").eqNullSafe(F.col("failing")), "left_anti").select("doc.*"))

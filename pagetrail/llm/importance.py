@@ -97,24 +97,32 @@ def gumbel(*key: Column | str, seed: int = 0) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def resample(documents: DataFrame, labels: DataFrame, *columns: str, seed: int = 0) -> DataFrame:
-    """Draw documents by importance: ``(doc, log_weight, score, kept)``. ``doc``
-    holds the named input columns, or all, and ``score`` is the weight with noise.
-
-    Documents that tie with the last one drawn are kept too, so rows that
-    repeat share their verdict. Without labels nothing is dropped."""
-    ratios = log_ratios(documents, target_documents(labels))
-    weighed = keep(documents.select(F.struct(*(columns or "*")).alias("doc"), "doc_id",
-                                    F.xxhash64("text").alias("text_hash"), log_weight(F.col("text"), ratios)
-                                    .alias("log_weight")), "importance")
-    scored = weighed.withColumn("score", F.col("log_weight") + gumbel("doc_id", "text_hash", seed=seed))
+def _draw(documents: DataFrame, labels: DataFrame, seed: int) -> tuple[DataFrame, Column, Column]:
+    """Every document's weight and score, the score as an expression over the
+    documents, and what a kept document's score must reach."""
+    weight = log_weight(F.col("text"), log_ratios(documents, target_documents(labels)))
+    noise = gumbel("doc_id", F.xxhash64("text"), seed=seed)
+    scored = keep(documents.select("doc_id", weight.alias("log_weight"), noise.alias("noise"))
+                  .withColumn("score", F.col("log_weight") + F.col("noise")).drop("noise"), "importance")
     drawn = scored.where(F.col("log_weight") >= MIN_LOG_WEIGHT).count()
     last = (number_rows(scored.select("score"), F.desc("score")).where(F.col("position") == drawn - 1).first()
             if drawn else None)
-    kept = F.col("score") >= last["score"] if last else F.lit(False)
-    return scored.select("doc", "log_weight", "score", kept.alias("kept"))
+    return scored, weight + noise, F.lit(last["score"] if last else float("inf"))
+
+
+def resample(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+    """Draw documents by importance: ``(doc_id, log_weight, score, kept)``, where
+    ``score`` is the weight with noise.
+
+    Documents that tie with the last one drawn are kept too, so rows that
+    repeat share their verdict. Without labels nothing is dropped."""
+    scored, _, least = _draw(documents, labels, seed)
+    return scored.withColumn("kept", F.col("score") >= least)
 
 
-def keep_drawn(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents drawn, with all their columns."""
-    return resample(documents, labels).where("kept").select("doc.*")
+def keep_drawn(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents drawn, with all their columns. Scores are computed again
+    while the documents are read, which costs less than moving the texts to
+    meet a list of verdicts."""
+    _, score, least = _draw(documents, labels, seed)
+    return documents.select(F.struct("*").alias("doc"), score.alias("score")).where(F.col("score") >= least).select("doc.*")

@@ -40,8 +40,7 @@ def shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def importance_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's importance weight and whether it was drawn."""
-    found = importance.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"), "doc_id")
-    return found.select("doc.doc_id", "log_weight", "score", "kept")
+    return importance.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

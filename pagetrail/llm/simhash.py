@@ -162,11 +162,14 @@ def fingerprint_text(value: Column) -> Column:
 def keep_first(documents: DataFrame) -> DataFrame:
     """One document of each component with all its columns: that with the
     smallest id, and of several rows with that id one with the smallest
-    fingerprint. Rows without an id stay only where no other has one."""
-    marked = keep(documents.select(F.struct("*").alias("doc"), "doc_id", fingerprint("text").alias("fingerprint")),
-                  "documents-fingerprints")
-    place = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("fingerprint").alias("least"))
-    first = (with_components(marked.select("doc_id", "fingerprint"))
-             .groupBy("component").agg(F.min(place).alias("first")).select("first.id", "first.least"))
-    return (marked.join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("fingerprint") == F.col("least")))
-            .dropDuplicates(["doc_id", "fingerprint"]).select("doc.*"))
+    fingerprint. Rows without an id stay only where no other has one.
+
+    Fingerprints are computed again while the documents are read, so that their
+    texts are shuffled once, to the join, and stored nowhere."""
+    # Null ids can't be join keys; the smallest number stands for them.
+    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    place = F.struct(F.col("doc_id").isNull(), key.alias("key"), "fingerprint")
+    first = (near_duplicates(documents).groupBy("component").agg(F.min(place).alias("first"))
+             .select("first.key", "first.fingerprint"))
+    return (documents.select(F.struct("*").alias("doc"), key.alias("key"), fingerprint("text").alias("fingerprint"))
+            .join(first, ["key", "fingerprint"]).dropDuplicates(["key", "fingerprint"]).select("doc.*"))
