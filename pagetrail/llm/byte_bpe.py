@@ -85,10 +85,9 @@ def encode_texts(documents: DataFrame, tokens: list[bytes]) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         ids_of, sizes = encoder(spec).encode, _sizes(known)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                text = text.as_py() or ""
-                ids = ids_of(text)
-                places, inside = token_places(text.encode(), sizes[np.frombuffer(ids, "<u4")])
+            texts = batch["text"].to_pylist()
+            for doc_id, text, ids in zip(batch["doc_id"].to_pylist(), texts, ids_of(texts)):
+                places, inside = token_places((text or "").encode(), sizes[np.frombuffer(ids, "<u4")])
                 yield doc_id, ids, places.tobytes(), int(inside.sum())
 
     return documents.select("doc_id", "text").mapInArrow(

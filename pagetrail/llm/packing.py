@@ -53,8 +53,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: i
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "") + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
+                ids += end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
                     yield doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4

@@ -115,11 +115,11 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, written, out = encoder(tokenizer).encode, TaskContext.get().partitionId(), [], None
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
                 if out is None:
                     path, stream = create(folder, ".ids.zst")
                     out = TokenFileWriter(stream)
-                out.add(doc_id, encode(text.as_py() or "") + end)
+                out.add(doc_id, ids + end)
                 if out.packed >= FILE_BYTES:
                     out.close()
                     written.append((part, len(written), path, len(out.doc_ids), out.tokens))

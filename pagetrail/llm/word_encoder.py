@@ -8,7 +8,9 @@ looking ids up is several times faster than encoding each text anew."""
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,7 +20,9 @@ from tokenizers import Tokenizer
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-MAX_CACHED_WORDS = 500_000
+#: Texts are looked up together up to this many characters.
+GROUP_CHARS = 1_000_000
+MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_CHARS = 16_000_000
 
 
@@ -32,14 +36,26 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
-    def encode(self, text: str) -> bytes:
-        words = _WORD.findall(text)
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text in turn; a null text has none."""
+        group, chars = [], 0
+        for text in texts:
+            group.append(text or "")
+            chars += len(group[-1])
+            if chars >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, chars = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > MAX_CACHED_WORDS or self.chars > MAX_CACHED_CHARS:
             self.known, self.chars = {}, 0
-        known = self.known
-        if new := list({w for w in words if w not in known}):
-            self._learn(new)
-        return b"".join(map(known.__getitem__, words))
+        words, new = [_WORD.findall(text) for text in texts], set()
+        for found in words:
+            new.update(filterfalse(self.known.__contains__, found))
+        if new:
+            self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, found)) for found in words]
 
     def _learn(self, words: list[str]) -> None:
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
