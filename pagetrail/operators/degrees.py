@@ -27,9 +27,13 @@ def in_degree(edges: DataFrame) -> DataFrame:
 
 
 def page_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """In- and out-degree of every page, 0 where it has no links."""
-    return (vertices.join(in_degree(edges), "page_id", "left")
-            .join(out_degree(edges), "page_id", "left")
+    """In- and out-degree of every page, 0 where it has no links. Each edge
+    counts once for either end, so the edges are read once."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("page_id"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+        F.struct(F.col("dst").alias("page_id"), F.lit(0).alias("out"), F.lit(1).alias("in")))).alias("end"))
+    counts = ends.groupBy("end.page_id").agg(F.sum("end.in").alias("in_degree"), F.sum("end.out").alias("out_degree"))
+    return (vertices.join(counts, "page_id", "left")
             .select("page_id",
                     F.coalesce("in_degree", F.lit(0)).alias("in_degree"),
                     F.coalesce("out_degree", F.lit(0)).alias("out_degree")))
@@ -149,7 +153,7 @@ def hub_pages(vertices: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
 
 def dangling_pages(vertices: DataFrame, edges: DataFrame, files_by_id: DataFrame) -> DataFrame:
     """Pages with no edge out, and whether each has a stored file."""
-    no_out = vertices.join(edges.select(F.col("src").alias("page_id")), "page_id", "left_anti")
+    no_out = vertices.join(edges.select(F.col("src").alias("page_id")).distinct(), "page_id", "left_anti")
     stored = files_by_id.select("page_id").distinct().withColumn("has_file", F.lit(True))
     return (no_out.join(stored, "page_id", "left")
             .select("page_id", F.coalesce("has_file", F.lit(False)).alias("has_file")))
@@ -157,7 +161,7 @@ def dangling_pages(vertices: DataFrame, edges: DataFrame, files_by_id: DataFrame
 
 def orphan_pages(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Pages that no edge points to (a self-link counts as incoming)."""
-    return vertices.join(edges.select(F.col("dst").alias("page_id")), "page_id", "left_anti")
+    return vertices.join(edges.select(F.col("dst").alias("page_id")).distinct(), "page_id", "left_anti")
 
 
 def self_links(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 HTML rendering in the generator's page layout.
 
 Draws are hash-based, not from a sequential random stream: a draw is the
-first eight hex digits of ``md5("{seed}:{src}")`` (out-degree) or
+first fifteen hex digits of ``md5("{seed}:{src}")`` (out-degree) or
 ``md5("{seed}:{src}:{pos}")`` (target), read as an integer. The result
 depends only on the parameters and the page set, never on partitioning
 or task retries, and each page's links are produced in its own task.
@@ -34,7 +34,7 @@ LINK_CLOSE = '.html"> This is a link </a>\n<p>\n'
 
 def _draw(*parts: Column) -> Column:
     key = F.concat_ws(":", *[p.cast("string") for p in parts])
-    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
+    return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("long")
 
 
 def indexed_pages(vertices: DataFrame) -> DataFrame:

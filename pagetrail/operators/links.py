@@ -49,11 +49,14 @@ def stored_links(vertices: DataFrame, files: DataFrame, prefix: str = DEFAULT_PR
     """All links of the listed pages, read straight from the object store.
 
     Decoding and matching run in the scan stage, so page content never
-    crosses a shuffle; only the id triples do."""
+    crosses a shuffle; only the id triples do. The join with distinct page
+    ids is an inner one for that reason: Spark moves a semi-join below the
+    link extraction, where it would shuffle the content."""
     stored = files_by_page_id(files, prefix)
     links = stored.select(F.col("page_id").alias("src"),
                           F.posexplode(link_targets(decode_utf8(F.col("content")))).alias("pos", "dst"))
-    return links.join(vertices.withColumnRenamed("page_id", "src"), "src", "left_semi")
+    listed = vertices.select(F.col("page_id").alias("src")).distinct()
+    return links.join(listed, "src").select("src", "pos", "dst")
 
 
 def filter_links(links: DataFrame, vertices: DataFrame) -> DataFrame:

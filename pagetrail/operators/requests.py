@@ -130,6 +130,11 @@ def object_sizes(files: DataFrame) -> DataFrame:
                         F.octet_length("content").cast("long").alias("size"))
 
 
+def object_keys(files: DataFrame) -> DataFrame:
+    """``(object)`` of every stored object, without reading any content."""
+    return files.select(F.col("object_key").alias("object"))
+
+
 def lookup_objects(fields: DataFrame, sizes: DataFrame) -> DataFrame:
     """``(request_id, object, found, size)``: whether the resolved key is a
     stored object, and its size. Adaptive execution broadcasts the key
@@ -139,27 +144,29 @@ def lookup_objects(fields: DataFrame, sizes: DataFrame) -> DataFrame:
     return joined.select("request_id", "object", F.col("size").isNotNull().alias("found"), "size")
 
 
-def classify(fields: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Adds ``outcome, status, content_type, body_size`` (and ``size``) to
-    the request fields."""
-    joined = fields.join(sizes, "object", "left")
+def classify(fields: DataFrame, objects: DataFrame) -> DataFrame:
+    """Adds ``outcome, status, content_type`` to the request fields, and
+    ``size`` and ``body_size`` if ``objects`` has sizes. Pass ``object_keys`` where
+    sizes don't matter: measuring them reads all stored content."""
+    joined = fields.join(objects.withColumn("_stored", F.lit(True)), "object", "left")
     outcome = (F.when(~F.col("allowed"), F.lit("not_implemented"))
                .when(F.col("blocked"), F.lit("forbidden_country"))
                .when(F.col("file") == "", F.lit("bad_request"))
-               .when(F.col("size").isNull(), F.lit("not_found"))
+               .when(F.col("_stored").isNull(), F.lit("not_found"))
                .otherwise(F.lit("ok")))
     status = F.when(F.col("outcome") == "ok", 200)
-    body = F.when(F.col("outcome") == "ok", F.col("size"))
+    sized = "size" in objects.columns
+    body = F.when(F.col("outcome") == "ok", F.col("size") if sized else F.lit(None))
     for name, code, text in (("not_implemented", 501, NOT_IMPLEMENTED_BODY),
                              ("forbidden_country", 400, FORBIDDEN_BODY),
                              ("bad_request", 400, BAD_REQUEST_BODY),
                              ("not_found", 404, NOT_FOUND_BODY)):
         status = status.when(F.col("outcome") == name, code)
         body = body.when(F.col("outcome") == name, len(text.encode("utf-8")))
-    return (joined.withColumn("outcome", outcome)
-            .withColumn("status", status.cast("int"))
-            .withColumn("content_type", F.when(F.col("outcome") == "ok", HTML_TYPE).otherwise(TEXT_TYPE))
-            .withColumn("body_size", body.cast("long")))
+    decided = (joined.withColumn("outcome", outcome).drop("_stored")
+               .withColumn("status", status.cast("int"))
+               .withColumn("content_type", F.when(F.col("outcome") == "ok", HTML_TYPE).otherwise(TEXT_TYPE)))
+    return decided.withColumn("body_size", body.cast("long")) if sized else decided
 
 
 def classify_requests(classified: DataFrame) -> DataFrame:

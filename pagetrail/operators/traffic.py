@@ -30,14 +30,14 @@ def hourly_outcome_counts(classified: DataFrame) -> DataFrame:
             .agg(_count().alias("requests")))
 
 
-def blocked_by_country(classified: DataFrame) -> DataFrame:
-    return (classified.where(F.col("outcome") == "forbidden_country")
+def blocked_by_country(fields: DataFrame) -> DataFrame:
+    return (fields.where(F.col("allowed") & F.col("blocked"))
             .groupBy("country")
             .agg(_count().alias("requests"), F.count_distinct("client_ip").alias("clients")))
 
 
-def top_blocked_clients(classified: DataFrame, k: int = 10) -> DataFrame:
-    per_client = (classified.where(F.col("outcome") == "forbidden_country")
+def top_blocked_clients(fields: DataFrame, k: int = 10) -> DataFrame:
+    per_client = (fields.where(F.col("allowed") & F.col("blocked"))
                   .groupBy("client_ip")
                   .agg(_count().alias("requests"), F.array_sort(F.collect_set("country")).alias("countries")))
     return top_by(per_client, k, "requests", "client_ip") \
@@ -153,3 +153,18 @@ def orphan_page_traffic(orphans: DataFrame, classified: DataFrame, prefix: str =
               .agg(_count().alias("requests")))
     keyed = orphans.select("page_id", page_key(F.col("page_id"), prefix).alias("object"))
     return keyed.join(served, "object").select("page_id", "requests")
+
+
+def served_pages_by_in_degree(vertices: DataFrame, in_degrees: DataFrame, classified: DataFrame,
+                              prefix: str = "html-pages") -> DataFrame:
+    """``(in_degree, pages, served_pages, requests, requests_per_page)``: whether
+    pages that many links point to draw more traffic. Pages without links have
+    in-degree 0; only requests that served a listed page count."""
+    served = classified.where(F.col("outcome") == "ok").groupBy("object").agg(_count().alias("requests"))
+    pages = (vertices.join(in_degrees, "page_id", "left")
+             .select(F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"),
+                     page_key(F.col("page_id"), prefix).alias("object")).join(served, "object", "left"))
+    return (pages.groupBy("in_degree")
+            .agg(_count().alias("pages"), F.count("requests").alias("served_pages"),
+                 F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"))
+            .withColumn("requests_per_page", F.col("requests") / F.col("pages")))

@@ -8,6 +8,8 @@ executor recomputes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ def _label_sum():
     return F.sum(F.col("label").cast("decimal(38,0)"))
 
 
-def link_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def link_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(page_id, component)``: each page's weakly connected component,
     named by its smallest page id; an isolated page is its own component.
 
@@ -57,7 +59,7 @@ def link_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
                        .union(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr"))))
     labels, total = _freeze(vertices.select(F.col("page_id").alias("node"), F.col("page_id").alias("label")),
                             _label_sum())
-    for _ in range(max_rounds):
+    while True:
         seen = (adjacent.join(labels.select(F.col("node").alias("nbr"), F.col("label").alias("nl")), "nbr")
                 .groupBy("node").agg(F.min("nl").alias("nl")))
         spread = (labels.join(seen, "node", "left")
@@ -69,12 +71,10 @@ def link_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_
         if new_total == total:
             break
         total = new_total
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("node").alias("page_id"), F.col("label").alias("component"))
 
 
-def hop_distance(vertices: DataFrame, edges: DataFrame, start: int = 0, max_rounds: int = 10_000) -> DataFrame:
+def hop_distance(vertices: DataFrame, edges: DataFrame, start: int = 0) -> DataFrame:
     """``(page_id, hops)``: fewest directed edges from ``start`` to every page
     it reaches (``start`` itself at 0). Empty when ``start`` is not listed.
 
@@ -89,14 +89,12 @@ def hop_distance(vertices: DataFrame, edges: DataFrame, start: int = 0, max_roun
     # Distinct edges hash-partitioned by source once: each round shuffles
     # only the frontier to meet them.
     links = edges.select("src", "dst").distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         step = (frontier.join(links, frontier["page_id"] == links["src"]).select(F.col("dst").alias("page_id"))
                 .distinct().join(reached.select("page_id"), "page_id", "left_anti"))
         frontier, found = _freeze(step, F.count(F.lit(1)))
         if found == 0:
             break
         reached = _freeze(reached.union(frontier.select("page_id", F.lit(k).alias("hops"))))
-    else:
-        raise RuntimeError(f"search did not finish within {max_rounds} rounds")
     links.unpersist()
     return reached

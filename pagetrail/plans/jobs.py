@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from pagetrail.operators import generate as gen
 from pagetrail.operators import pagerank as pr
 from pagetrail.operators import requests as rq
 from pagetrail.operators import traffic as tr
-from pagetrail.operators.links import graph_edges
+from pagetrail.operators.links import extract_links, filter_links, graph_edges
 from pagetrail.session import run_dir
 from pagetrail.sources import files as fl
 from pagetrail.sources import pages as pg
@@ -99,11 +99,38 @@ def link_analysis(vertices: DataFrame, files: DataFrame, topk: int = 5, max_iter
     spark = vertices.sparkSession
     started = time.time()
     missing = pg.missing_pages(vertices, files, prefix)
-    absent = [r["page_id"] for r in missing.orderBy("page_id").limit(101).collect()]
-    if absent:
-        more = " and more" if len(absent) > 100 else ""
-        raise MissingPagesError(f"listed pages without a stored file: {absent[:100]}{more}")
-    edges = graph_edges(vertices, files, prefix).persist(StorageLevel.MEMORY_AND_DISK)
+    folder = run_dir(spark, "missing-pages")
+    missing.write.parquet(folder)
+    absent = spark.read.parquet(folder)
+    if not absent.isEmpty():
+        ids = absent.agg(F.array_join(F.array_sort(F.collect_list("page_id")).cast("array<string>"), ", ")).first()[0]
+        raise MissingPagesError(f"{absent.count()} listed pages without a stored file, also listed in {folder}: {ids}")
+    return _report(vertices, graph_edges(vertices, files, prefix), started, topk, max_iter)
+
+
+def lenient_link_analysis(vertices: DataFrame, files: DataFrame, out_dir: str, topk: int = 5,
+                          max_iter: int = pr.MAX_ITER, prefix: str = pg.DEFAULT_PREFIX) -> LinkReport:
+    """The link report over the listed pages that have a file. Loads the page
+    table into ``out_dir`` once and takes all links from it; the others are
+    listed in ``{out_dir}/missing`` and counted as ``missing``."""
+    started = time.time()
+    loaded = ingest(vertices, files, out_dir, prefix)
+    stored = loaded.pages.where("has_file")
+    present = stored.select("page_id")
+    report = _report(present, filter_links(extract_links(stored), present), started, topk, max_iter)
+    summary = report.summary.select("pages", F.lit(loaded.missing.count()).alias("missing"), "iterations", "rank_sum",
+                                    "in_stats", "out_stats", "top_pages")
+    return replace(report, summary=summary)
+
+
+def link_report_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
+    vertices = page_set(page_manifest(spark, base_dir))
+    return lenient_link_analysis(vertices, page_files(spark, base_dir), run_dir(spark, "link_report_lenient")).summary
+
+
+def _report(vertices: DataFrame, edges: DataFrame, started: float, topk: int, max_iter: int) -> LinkReport:
+    spark = vertices.sparkSession
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     degrees = deg.page_degrees(vertices, edges).persist(StorageLevel.MEMORY_AND_DISK)
     summary = {r["direction"]: r for r in deg.degree_summary(degrees).collect()}
     quintiles = {r["direction"]: r for r in deg.degree_quintiles(degrees).collect()}
@@ -136,7 +163,7 @@ def rank_vs_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     vertices = page_set(page_manifest(spark, base_dir))
     files = page_files(spark, base_dir)
     ranks = pr.pagerank(vertices, graph_edges(vertices, files)).ranks
-    classified = rq.classify(rq.request_fields(http_requests(spark, base_dir), compact=True), rq.object_sizes(files))
+    classified = rq.classify(rq.request_fields(http_requests(spark, base_dir), compact=True), rq.object_keys(files))
     served = (classified.where(F.col("outcome") == "ok").groupBy("object")
               .agg(F.count(F.lit(1)).alias("requests")))
     keyed = ranks.select("page_id", "score", pg.page_key(F.col("page_id")).alias("object"))
@@ -218,6 +245,7 @@ def consume_events(messages: DataFrame, out_dir: str, now: dt.datetime | None =
     written) to ``{out_dir}/audit``, alert lines to ``{out_dir}/alerts``,
     and invalid deliveries with their raw bytes to ``{out_dir}/rejects``.
     Returns the audit records, one per valid delivery."""
+    now = now or dt.datetime.now(dt.timezone.utc)  # one time for what is written and returned
     parsed = ev.parse_events(messages, now).persist(StorageLevel.MEMORY_AND_DISK)
     audit = ev.audit_records(parsed, now)
     fl.write_json_lines(audit.select(*ev.AUDIT_FIELDS), f"{out_dir}/audit", keep_nulls=True, mode="append")
@@ -239,9 +267,11 @@ def merge_audit_log(messages: DataFrame, table: str, now: dt.datetime | None = N
     fresh = ev.audit_records(parsed, now).dropDuplicates(["message_id"])
     try:
         existing = spark.read.parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
         fresh = fresh.join(existing.select("message_id"), "message_id", "left_anti")
-    except AnalysisException:
-        pass
     fresh.write.mode("append").parquet(table)
     return spark.read.parquet(table)
 

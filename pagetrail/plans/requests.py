@@ -22,8 +22,8 @@ def classified_of(spark: SparkSession, base_dir: str, compact: bool = False) ->
 
 def report_input(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classified requests without the raw path and peer address, which no
-    traffic report reads."""
-    return classified_of(spark, base_dir, compact=True)
+    traffic report reads, and without object sizes."""
+    return rq.classify(fields_of(spark, base_dir, compact=True), rq.object_keys(page_files(spark, base_dir)))
 
 
 def flag_methods(spark, base_dir):
@@ -47,7 +47,7 @@ def lookup_objects(spark, base_dir):
 
 
 def classify_requests(spark, base_dir):
-    return rq.classify_requests(report_input(spark, base_dir))
+    return rq.classify_requests(classified_of(spark, base_dir, compact=True))
 
 
 def access_log(spark, base_dir):
@@ -71,19 +71,19 @@ def hourly_outcome_counts(spark, base_dir):
 
 
 def blocked_by_country(spark, base_dir):
-    return tr.blocked_by_country(report_input(spark, base_dir))
+    return tr.blocked_by_country(fields_of(spark, base_dir, compact=True))
 
 
 def top_blocked_clients(spark, base_dir):
-    return tr.top_blocked_clients(report_input(spark, base_dir))
+    return tr.top_blocked_clients(fields_of(spark, base_dir, compact=True))
 
 
 def top_requested_files(spark, base_dir):
-    return tr.top_requested_files(report_input(spark, base_dir))
+    return tr.top_requested_files(classified_of(spark, base_dir, compact=True))
 
 
 def bytes_served_per_object(spark, base_dir):
-    return tr.bytes_served_per_object(report_input(spark, base_dir))
+    return tr.bytes_served_per_object(classified_of(spark, base_dir, compact=True))
 
 
 def missing_file_requests(spark, base_dir):
@@ -125,3 +125,9 @@ def orphan_page_traffic(spark, base_dir):
     vertices = page_set(page_manifest(spark, base_dir))
     orphans = deg.orphan_pages(vertices, graph_edges(vertices, page_files(spark, base_dir)))
     return tr.orphan_page_traffic(orphans, report_input(spark, base_dir))
+
+
+def served_pages_by_in_degree(spark, base_dir):
+    vertices = page_set(page_manifest(spark, base_dir))
+    edges = graph_edges(vertices, page_files(spark, base_dir))
+    return tr.served_pages_by_in_degree(vertices, deg.in_degree(edges), report_input(spark, base_dir))

@@ -20,7 +20,7 @@ from pagetrail.functions.text import decode_utf8, is_valid_utf8
 DEFAULT_PREFIX = "html-pages"
 
 # Plain decimal integer: no sign other than '-', no leading zeros.
-_CANONICAL_ID = r"^(0|-?[1-9][0-9]*)\.html$"
+_CANONICAL_ID = r"^(0|-?[1-9][0-9]*)\.html\z"
 
 
 def page_key(page_id: Column, prefix: str = DEFAULT_PREFIX) -> Column:
@@ -76,9 +76,10 @@ def missing_pages(vertices: DataFrame, files: DataFrame, prefix: str = DEFAULT_P
 def invalid_pages(vertices: DataFrame, files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Listed pages whose file is empty or not valid UTF-8:
     ``(page_id, problem, size)`` with problem ``empty`` or ``bad_utf8``."""
-    stored = files_by_page_id(files, prefix).join(vertices, "page_id", "left_semi")
     size = F.octet_length("content").cast("long")
     problem = (F.when(size == 0, F.lit("empty"))
                .when(~is_valid_utf8(F.col("content")), F.lit("bad_utf8")))
-    return (stored.select("page_id", problem.alias("problem"), size.alias("size"))
-            .where(F.col("problem").isNotNull()))
+    # An inner join with distinct ids: a semi-join would be moved below the
+    # projection and take the content along.
+    return (files_by_page_id(files, prefix).select("page_id", problem.alias("problem"), size.alias("size"))
+            .where(F.col("problem").isNotNull()).join(vertices.select("page_id").distinct(), "page_id"))

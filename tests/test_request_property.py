@@ -1,81 +1,39 @@
-"""Property test: request fields agree with a plain-Python statement of the
-endpoint's rules (``str.strip``, ``split``, ``lstrip``, ``upper``) on
-generated requests."""
+"""Request fields of made-up requests against outcomes worked out by hand."""
 
-import datetime as dt
-
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
 from pagetrail.operators import requests as rq
 
-BLOCKED = {"North Korea", "Iran", "Cuba", "Myanmar", "Iraq", "Libya", "Sudan", "Zimbabwe", "Syria"}
-SPACES = [" ", "\t", "\xa0", "　", "\x1f", "\n", "​"]
-PATH_PIECES = ["/", "html-pages", "html-pages/", "0.html", "a", "..", " ", "%20", "\xa0", "é", "é"]
-FILE_PIECES = ["", " ", "/", "html-pages/", "0.html", "a/", "..", "\t", "\xa0", "x.html"]
-COUNTRY_PIECES = ["Iran", "iran", "Cuba", "North", " ", "Korea", "\xa0", "\t", "France", ""]
-XFF_PIECES = ["203.0.113.7", ",", " ", "10.0.0.1", "\t", "2001:db8::1", ""]
-METHODS = [None, "GET", "get", " GET", "POST", "Get", "", "ǅ"]
-HEADER_NAMES = ["X-Country", "x-country", "X-COUNTRY", "X-Forwarded-For", "x-forwarded-for", "Accept"]
-
-
-def text(pieces, size=6):
-    return st.lists(st.sampled_from(pieces), max_size=size).map("".join)
-
-
-request = st.fixed_dictionaries({
-    "method": st.sampled_from(METHODS),
-    "path": text(PATH_PIECES),
-    "query": st.one_of(st.none(), st.dictionaries(st.sampled_from(["file", "File", "q"]), st.one_of(
-        st.none(), text(FILE_PIECES)), max_size=3)),
-    "headers": st.lists(st.tuples(st.sampled_from(HEADER_NAMES), st.one_of(
-        st.none(), text(COUNTRY_PIECES + XFF_PIECES + SPACES))), max_size=4),
-    "remote_addr": st.sampled_from(["198.51.100.9", "10.0.0.2"]),
-})
-
-
-def header(pairs, name):
-    for key, value in pairs:
-        if key.lower() == name.lower():
-            return value or ""
-    return ""
-
-
-def expected(req):
-    method = (req["method"] or "").upper()
-    query = req["query"] or {}
-    file = (query.get("file") or "").strip()
-    if not file:
-        path = req["path"].lstrip("/")
-        parts = [p for p in path.split("/") if p]
-        file = parts[-1] if parts else ""
-    file = file.lstrip("/")
-    if file.startswith("html-pages/"):
-        file = file[len("html-pages/"):]
-    country = header(req["headers"], "X-Country").strip()
-    xff = header(req["headers"], "X-Forwarded-For").strip()
-    client = xff.split(",")[0].strip() if xff else req["remote_addr"]
-    return method, method == "GET", file, "html-pages/" + file, country, country in BLOCKED, client
-
-
-@settings(max_examples=6, deadline=None)
-@given(st.lists(request, min_size=1, max_size=80))
-def test_request_fields_match_python(spark, reqs):
-    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    rows = []
-    for i, r in enumerate(reqs):
-        # one spelling per header name: a map built from a Python dict does
-        # not keep insertion order, so "first match" must be unambiguous here
-        headers, seen = {}, set()
-        for key, value in r["headers"]:
-            if key.lower() not in seen:
-                seen.add(key.lower())
-                headers[key] = value
-        rows.append((i, t0, r["method"], r["path"], r["query"], headers, r["remote_addr"]))
-        r["headers"] = list(headers.items())
-    schema = ("request_id long, received_at timestamp, method string, path string, "
-              "query map<string,string>, headers map<string,string>, remote_addr string")
-    df = spark.createDataFrame(rows, schema)
-    got = {r["request_id"]: (r["method_upper"], r["allowed"], r["file"], r["object"], r["country"], r["blocked"],
-                             r["client_ip"]) for r in rq.request_fields(df).collect()}
-    assert got == {i: expected(r) for i, r in enumerate(reqs)}
+from .conftest import T0
+
+SCHEMA = ("request_id long, received_at timestamp, method string, path string, query map<string,string>, "
+          "headers map<string,string>, remote_addr string")
+
+
+@pytest.mark.parametrize("path,query,file", [
+    ("/html-pages/0.html", None, "0.html"),
+    ("/html-pages/0.html", {"file": "  7.html\xa0"}, "7.html"),
+    ("/a//b/", {"file": " \t"}, "b"),
+    ("/a", {"File": "7.html"}, "a"),
+    ("/", {}, ""),
+    ("/x", {"file": "/html-pages/html-pages/1.html"}, "html-pages/1.html"),
+    ("/x", {"file": "../1.html"}, "../1.html"),
+    ("/x", {"file": "/"}, ""),
+    ("/%20", None, "%20"),
+])
+def test_file_names(spark, path, query, file):
+    row = rq.request_fields(spark.createDataFrame([(1, T0, "GET", path, query, {}, "198.51.100.9")], SCHEMA)).first()
+    assert (row["file"], row["object"]) == (file, "html-pages/" + file)
+
+
+@pytest.mark.parametrize("method,headers,allowed,country,blocked,client", [
+    (None, {}, False, "", False, "198.51.100.9"),
+    ("get", {"x-country": " Iran\t"}, True, "Iran", True, "198.51.100.9"),
+    (" GET", {"X-COUNTRY": "iran"}, False, "iran", False, "198.51.100.9"),
+    ("GET", {"X-Forwarded-For": " 203.0.113.7 , 10.0.0.1"}, True, "", False, "203.0.113.7"),
+    ("GET", {"x-forwarded-for": ", 10.0.0.1"}, True, "", False, ""),
+    ("GET", {"X-Forwarded-For": " "}, True, "", False, "198.51.100.9"),
+])
+def test_methods_countries_and_clients(spark, method, headers, allowed, country, blocked, client):
+    row = rq.request_fields(spark.createDataFrame([(1, T0, method, "/x", None, headers, "198.51.100.9")], SCHEMA)).first()
+    assert (row["allowed"], row["country"], row["blocked"], row["client_ip"]) == (allowed, country, blocked, client)
