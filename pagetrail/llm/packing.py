@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pagetrail.llm.arrow import in_batches
 from pagetrail.llm.tables import keep
-from pagetrail.llm.word_encoder import encoder
+from pagetrail.llm.word_encoder import MAX_CACHED_WORDS, encoder
 
 GROUP_PIECES = 4096
 
@@ -44,14 +44,15 @@ def first_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int],
     return bins, offsets
 
 
-def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: int,
+                  cached_words: int = MAX_CACHED_WORDS) -> DataFrame:
     """Encode each whole text, append ``end_id`` and cut the ids every
     ``capacity``: ``(doc_id, start, length, ids_crc32, doc_tokens)``."""
     end = struct.pack("<I", end_id)
     schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, cached_words).encode
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
                 ids += end
@@ -65,14 +66,15 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: i
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048,
-                   seed: int = 0) -> DataFrame:
+                   seed: int = 0, cached_words: int = MAX_CACHED_WORDS) -> DataFrame:
     """Pack all documents into sequences of ``capacity`` tokens. Returns a row
     for each piece: ``(doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id, offset)``; what follows a sequence's last piece is padding.
 
     A null text is empty and leaves the end id alone. Repeated rows are packed
-    as often as they occur. ``tokenizer`` is the tokenizer's JSON."""
-    pieces = keep(cut_documents(documents, tokenizer, end_id, capacity)
+    as often as they occur. ``tokenizer`` is the tokenizer's JSON, and
+    ``cached_words`` how many words each worker remembers."""
+    pieces = keep(cut_documents(documents, tokenizer, end_id, capacity, cached_words)
                   .withColumn("row", F.monotonically_increasing_id()), "pieces")
     groups = -(-pieces.count() // GROUP_PIECES)
 

@@ -22,6 +22,8 @@ _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Texts are looked up together up to this many characters.
 GROUP_CHARS = 1_000_000
+#: About 200 MB. A worker keeps its words for later tasks, so a job whose other
+#: stages need that memory should ask for fewer.
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_CHARS = 16_000_000
 
@@ -30,7 +32,8 @@ class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids. ``spec`` is the
     tokenizer's JSON; strings of its special tokens count as plain text."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, cached_words: int = MAX_CACHED_WORDS):
+        self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -48,7 +51,7 @@ class WordEncoder:
         yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > MAX_CACHED_WORDS or self.chars > MAX_CACHED_CHARS:
+        if len(self.known) > self.cached_words or self.chars > MAX_CACHED_CHARS:
             self.known, self.chars = {}, 0
         words, new = [_WORD.findall(text) for text in texts], set()
         for found in words:
@@ -67,6 +70,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(spec: str) -> WordEncoder:
+def encoder(spec: str, cached_words: int = MAX_CACHED_WORDS) -> WordEncoder:
     """The encoder of a worker process, shared by the tasks that it runs."""
-    return WordEncoder(spec)
+    return WordEncoder(spec, cached_words)
