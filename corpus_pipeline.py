@@ -29,8 +29,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
-    return packing.pack_documents(docs, tokenizer_json(name="word_bpe_49k.json"))
+    """Pack the remaining documents into training sequences. Workers are shared
+    with the other stages, so they remember fewer words."""
+    return packing.pack_documents(docs, tokenizer_json(name="word_bpe_49k.json"), cached_words=200_000)
 
 
 STAGES = [
