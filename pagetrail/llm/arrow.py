@@ -1,13 +1,26 @@
-"""Building Arrow batches of bounded size from rows."""
+"""Arrow batches of bounded size, to and from Python workers."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BATCH_ROWS = 5000
 BATCH_BYTES = 4 << 20
+#: Rows of text that a Python worker gets at once.
+TEXT_ROWS = 1000
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have the session send at most 1,000 rows at once to Python workers. Spark's
+    default of 10,000 whole texts is held several times over, by the executor
+    and by each of its workers. A lower setting is kept. The setting stays, since
+    Spark reads it only when a query runs."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXT_ROWS:
+        spark.conf.set(name, str(TEXT_ROWS))
 
 
 def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

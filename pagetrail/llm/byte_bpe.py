@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from pagetrail.llm.arrow import in_batches
+from pagetrail.llm.arrow import in_batches, limit_text_batches
 from pagetrail.llm.word_encoder import encoder
 
 #: How a text is cut before merging: contractions, letters, digits, other
@@ -77,6 +77,7 @@ def encode_texts(documents: DataFrame, tokens: list[bytes]) -> DataFrame:
     ``places`` are signed ones, the character of the text in which each token
     begins; ``split_tokens`` counts tokens that begin inside a character. A null
     text is empty and has no ids."""
+    limit_text_batches(documents.sparkSession)
     spec, known = tokenizer_of_ranks(tokens), tuple(tokens)
 
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("places", pa.binary()),

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.llm.arrow import in_batches
+from pagetrail.llm.arrow import in_batches, limit_text_batches
 from pagetrail.llm.tables import keep, number_rows
 
 BUCKETS = 10_000
@@ -100,6 +100,7 @@ def gumbel(*key: Column | str, seed: int = 0) -> Column:
 def _draw(documents: DataFrame, labels: DataFrame, seed: int) -> tuple[DataFrame, Column, Column]:
     """Every document's weight and score, the score as an expression over the
     documents, and what a kept document's score must reach."""
+    limit_text_batches(documents.sparkSession)
     weight = log_weight(F.col("text"), log_ratios(documents, target_documents(labels)))
     noise = gumbel("doc_id", F.xxhash64("text"), seed=seed)
     scored = keep(documents.select("doc_id", weight.alias("log_weight"), noise.alias("noise"))

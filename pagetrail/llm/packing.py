@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.llm.arrow import in_batches
+from pagetrail.llm.arrow import in_batches, limit_text_batches
 from pagetrail.llm.tables import keep
 from pagetrail.llm.word_encoder import MAX_CACHED_WORDS, encoder
 
@@ -48,6 +48,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: i
                   cached_words: int = MAX_CACHED_WORDS) -> DataFrame:
     """Encode each whole text, append ``end_id`` and cut the ids every
     ``capacity``: ``(doc_id, start, length, ids_crc32, doc_tokens)``."""
+    limit_text_batches(documents.sparkSession)
     end = struct.pack("<I", end_id)
     schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
 

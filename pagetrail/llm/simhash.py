@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from pagetrail.llm.arrow import limit_text_batches
 from pagetrail.llm.tables import keep
 from pagetrail.operators.traversal import link_components
 
@@ -139,6 +140,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Texts that are null or without words have fingerprint 0, which links like
     any other."""
+    limit_text_batches(documents.sparkSession)
     return with_components(keep(documents.select("doc_id", fingerprint("text").alias("fingerprint")), "fingerprints"))
 
 
