@@ -59,6 +59,19 @@ def stored_links(vertices: DataFrame, files: DataFrame, prefix: str = DEFAULT_PR
     return links.join(listed, "src").select("src", "pos", "dst")
 
 
+def linked_objects(vertices: DataFrame, files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """``(object, links, linking_pages)``: every object that listed pages link
+    to, stored or not, and even if its number exceeds 64 bits."""
+    raw = F.regexp_extract_all(decode_utf8(F.col("content")), F.lit(LINK_PATTERN), 1)
+    numbers = F.transform(raw, lambda d: F.regexp_replace(decimal_digits_to_ascii(d), "^0+(?=[0-9])", ""))
+    per_page = (files_by_page_id(files, prefix).select("page_id", F.explode(numbers).alias("number"))
+                .groupBy("page_id", "number").agg(F.count(F.lit(1)).alias("links")))
+    return (per_page.join(vertices.select("page_id").distinct(), "page_id").groupBy("number")
+            .agg(F.sum("links").alias("links"), F.count(F.lit(1)).alias("linking_pages"))
+            .select(F.concat(F.lit(prefix.strip("/") + "/"), "number", F.lit(".html")).alias("object"),
+                    "links", "linking_pages"))
+
+
 def filter_links(links: DataFrame, vertices: DataFrame) -> DataFrame:
     """Keep links whose target is a listed page; others (unlisted, null or
     too large targets) are dropped before any counting."""

@@ -155,6 +155,29 @@ def orphan_page_traffic(orphans: DataFrame, classified: DataFrame, prefix: str =
     return keyed.join(served, "object").select("page_id", "requests")
 
 
+def dead_link_targets(linked: DataFrame, stored: DataFrame, classified: DataFrame) -> DataFrame:
+    """``(object, links, linking_pages, requests)``: linked objects that are not
+    stored, and how many requests failed for want of them."""
+    failed = missing_file_requests(classified).select("object", "requests")
+    return (linked.join(stored, "object", "left_anti").join(failed, "object", "left")
+            .select("object", "links", "linking_pages", F.coalesce("requests", F.lit(0)).cast("long").alias("requests")))
+
+
+def blocked_then_served_clients(classified: DataFrame) -> DataFrame:
+    """``(client_ip, first_blocked, blocked, served_after, countries)``: clients
+    that got pages after their first refusal for their country, with the
+    countries they then declared (empty if none). Requests without a client
+    address are left out."""
+    known = classified.where(F.col("client_ip") != "").select("client_ip", "received_at", "country", "outcome")
+    blocked = (known.where(F.col("outcome") == "forbidden_country").groupBy("client_ip")
+               .agg(F.min("received_at").alias("first_blocked"), _count().alias("blocked")))
+    return (known.where(F.col("outcome") == "ok").join(blocked, "client_ip")
+            .where(F.col("received_at") > F.col("first_blocked"))
+            .groupBy("client_ip", "first_blocked", "blocked")
+            .agg(_count().alias("served_after"),
+                 F.array_sort(F.collect_set(F.coalesce("country", F.lit("")))).alias("countries")))
+
+
 def served_pages_by_in_degree(vertices: DataFrame, in_degrees: DataFrame, classified: DataFrame,
                               prefix: str = "html-pages") -> DataFrame:
     """``(in_degree, pages, served_pages, requests, requests_per_page)``: whether

@@ -258,6 +258,29 @@ def audit_consumer(spark: SparkSession, base_dir: str) -> DataFrame:
     return consume_events(topic_messages(spark, base_dir), run_dir(spark, "audit_consumer"))
 
 
+def reconcile_events(requests: DataFrame, messages: DataFrame, out_dir: str) -> DataFrame:
+    """Compare blocked requests with the events on the topic: ``(country, file,
+    path, remote_addr, requests, events)`` for each combination on either side,
+    also written to ``{out_dir}/counts``. Those with more requests go to
+    ``{out_dir}/lost``, those with more events to ``{out_dir}/unexplained``."""
+    keys = ["country", "file", "path", "remote_addr"]
+    blocked = rq.forbidden_events(rq.request_fields(requests)).select(
+        *keys, F.lit(1).alias("requests"), F.lit(0).alias("events"))
+    sent = (ev.parse_events(messages).where("valid").select("message_id", *keys).dropDuplicates(["message_id"])
+            .select(*keys, F.lit(0).alias("requests"), F.lit(1).alias("events")))
+    counts = blocked.union(sent).groupBy(*keys).agg(F.sum("requests").alias("requests"), F.sum("events").alias("events"))
+    counts.write.parquet(f"{out_dir}/counts")
+    stored = requests.sparkSession.read.parquet(f"{out_dir}/counts")
+    stored.where("requests > events").write.parquet(f"{out_dir}/lost")
+    stored.where("events > requests").write.parquet(f"{out_dir}/unexplained")
+    return stored
+
+
+def block_event_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconcile_events(http_requests(spark, base_dir), topic_messages(spark, base_dir),
+                            run_dir(spark, "block_event_reconciliation"))
+
+
 def merge_audit_log(messages: DataFrame, table: str, now: dt.datetime | None = None) -> DataFrame:
     """Add each valid message id not yet in the audit table at ``table``
     (Parquet) exactly once; existing rows are never changed, so reruns and

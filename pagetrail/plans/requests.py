@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetrail.operators import degrees as deg
 from pagetrail.operators import requests as rq
 from pagetrail.operators import traffic as tr
-from pagetrail.operators.links import graph_edges
+from pagetrail.operators.links import graph_edges, linked_objects
 from pagetrail.sources.tables import http_requests, page_files, page_manifest, page_set
 
 
@@ -127,6 +127,16 @@ def orphan_page_traffic(spark, base_dir):
     return tr.orphan_page_traffic(orphans, report_input(spark, base_dir))
 
 
+def dead_link_targets(spark, base_dir):
+    files = page_files(spark, base_dir)
+    linked = linked_objects(page_set(page_manifest(spark, base_dir)), files)
+    return tr.dead_link_targets(linked, rq.object_keys(files), report_input(spark, base_dir))
+
+
+def blocked_then_served_clients(spark, base_dir):
+    return tr.blocked_then_served_clients(report_input(spark, base_dir))
+
+
 def served_pages_by_in_degree(spark, base_dir):
     vertices = page_set(page_manifest(spark, base_dir))
     edges = graph_edges(vertices, page_files(spark, base_dir))

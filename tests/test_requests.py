@@ -4,8 +4,11 @@ import datetime as dt
 
 from pagetrail.operators import requests as rq
 from pagetrail.operators import traffic as tr
+from pagetrail.operators.links import linked_objects
+from pagetrail.plans.jobs import reconcile_events
+from pagetrail.sources.tables import page_set
 
-from .conftest import T0, files
+from .conftest import T0, files, graph_files, manifest
 
 SCHEMA = ("request_id long, received_at timestamp, method string, path string, "
           "query map<string,string>, headers map<string,string>, remote_addr string")
@@ -100,6 +103,43 @@ def test_access_log_fields(spark):
         assert fields <= present[r["event_type"]]
 
 
+def test_clients_served_after_a_refusal(spark):
+    a, b, unknown = ({"X-Forwarded-For": x} for x in ("203.0.113.1", "203.0.113.2", ", 10.0.0.1"))
+    rows = [("GET", "/0.html", None, "Iran", a), ("GET", "/0.html", None, " iran ", a), ("GET", "/0.html", None, None, a),
+            ("GET", "/9.html", None, "Peru", a), ("GET", "/0.html", None, "Cuba", a),
+            ("GET", "/0.html", None, "Peru", b), ("GET", "/0.html", None, "Cuba", b),
+            ("GET", "/0.html", None, "Cuba", unknown), ("GET", "/0.html", None, "Peru", unknown)]
+    reqs = requests_frame(spark, rows)
+    classified = rq.classify(rq.request_fields(reqs.union(reqs)), rq.object_keys(files(spark, {"html-pages/0.html": ""})))
+    got = tr.blocked_then_served_clients(classified)
+    assert [tuple(r) for r in got.withColumn("first_blocked", got["first_blocked"].cast("string")).collect()] == [
+        ("203.0.113.1", "2026-03-02 00:00:00", 2, 2, ["", "iran"])]
+
+
+def test_dead_link_targets(spark):
+    huge = "9" * 30
+    store = graph_files(spark, {0: ["1", "007", "7", huge, "2", "2"], 1: ["7", "0"], 5: ["8"]})
+    reqs = requests_frame(spark, [("GET", "/7.html", None, None, {}), ("POST", "/7.html", None, None, {}),
+                                  ("GET", "/9.html", None, None, {})])
+    classified = rq.classify(rq.request_fields(reqs.union(reqs)), rq.object_keys(store))
+    linked = linked_objects(page_set(manifest(spark, [0, 1, 2])), store)
+    got = {r["object"]: tuple(r)[1:] for r in tr.dead_link_targets(linked, rq.object_keys(store), classified).collect()}
+    assert got == {"html-pages/7.html": (3, 2, 1), "html-pages/2.html": (2, 1, 0), f"html-pages/{huge}.html": (1, 1, 0)}
+
+
+def test_blocked_requests_meet_their_events(spark, scratch):
+    reqs = requests_frame(spark, [("GET", "/0.html", None, "Iran", {}), ("GET", "/0.html", None, "Iran", {}),
+                                  ("GET", "/0.html", None, "Peru", {})])
+    # Made-up messages: one of the two events owed, sent twice, one without a request, one that is no JSON.
+    event = b'{"country":"Iran","file":"0.html","path":"/0.html","remote_addr":"198.51.100.9"}'
+    messages = spark.createDataFrame([("1", T0, event), ("1", T0, event), ("2", T0, b'{"country":null}'), ("3", T0, b"[")],
+                                     "message_id string, publish_time timestamp, data binary")
+    owed, stray = ("Iran", "0.html", "/0.html", "198.51.100.9", 2, 1), (None, "unknown", "", "", 0, 1)
+    assert {tuple(r) for r in reconcile_events(reqs, messages, f"{scratch}/out").collect()} == {owed, stray}
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/lost").collect()] == [owed]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/unexplained").collect()] == [stray]
+
+
 def test_approximate_reports(spark):
     rows = []
     for i in range(400):
