@@ -1,16 +1,18 @@
 """Encoding whole texts with a tokenizer, running its model once per
 distinct word.
 
-Tokenizers that split texts at white space before they merge give a word the
-same ids wherever it stands. Natural text repeats most of its words, so
-looking ids up is several times faster than encoding each text anew."""
+Tokenizers that split texts at white space, and between letters and signs,
+before they merge give a word the same ids wherever it stands. Natural text
+repeats most of its words, so looking ids up is several times faster than
+encoding each text anew."""
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import count, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,7 +20,11 @@ from tokenizers import Tokenizer
 # Unicode white space. A word here takes the space before it along, as byte
 # level tokenizers do.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Signs after a plain word are looked up apart from it, which leaves fewer
+# distinct words. An apostrophe stays, as it may begin a contraction.
+_PLAIN = "0-9A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff"
+_SIGN = "!-&(-/:-@\\[-`{-~"
+_WORD = re.compile(f"[{_SPACE}]*+[{_PLAIN}]++(?![^{_SPACE}{_SIGN}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Texts are looked up together up to this many characters.
 GROUP_CHARS = 1_000_000
@@ -36,7 +42,14 @@ class WordEncoder:
         self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # A word's number is its place in ``sizes`` and ``starts``, which say
+        # where in ``ids`` its own are.
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids = np.empty(0, "<u4")
+        self.sizes = self.starts = np.empty(0, np.int64)
         self.chars = 0
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -51,23 +64,29 @@ class WordEncoder:
         yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > self.cached_words or self.chars > MAX_CACHED_CHARS:
-            self.known, self.chars = {}, 0
-        words, new = [_WORD.findall(text) for text in texts], set()
-        for found in words:
-            new.update(filterfalse(self.known.__contains__, found))
+        if len(self.numbers) > self.cached_words or self.chars > MAX_CACHED_CHARS:
+            self._forget()
+        known = len(self.numbers)
+        numbers = [np.fromiter(map(self.numbers.__getitem__, _WORD.findall(text)), np.int64) for text in texts]
+        new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
         if new:
-            self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, found)) for found in words]
+            self._learn(new)
+        return [self._ids_of(found) for found in numbers]
 
     def _learn(self, words: list[str]) -> None:
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
         sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ends = (np.cumsum(sizes) * 4).tolist()
-        self.known.update(zip(words, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, np.array(encoding.ids, "<u4")])
         self.chars += sum(map(len, words))
 
+    def _ids_of(self, numbers: np.ndarray) -> bytes:
+        sizes = self.sizes[numbers]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts[numbers] - ends + sizes, sizes) + np.arange(sizes.sum())
+        return self.ids[places].tobytes()
+
 
 @lru_cache(maxsize=2)
 def encoder(spec: str, cached_words: int = MAX_CACHED_WORDS) -> WordEncoder:
