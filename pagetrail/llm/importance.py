@@ -38,8 +38,7 @@ def ngram_buckets(text: str) -> np.ndarray:
     """The buckets of a text's words, runs of signs, and pairs of neighbours. A
     token that follows itself counts as the same pair whatever the token, so
     that stuttering texts stand out."""
-    tokens = (t.group().encode() for t in _TOKEN.finditer(text))
-    single = np.fromiter(map(crc32, tokens), np.uint64)
+    single = np.fromiter(map(crc32, map(str.encode, _TOKEN.findall(text))), np.uint64)
     first, second = single[:-1], single[1:]
     pairs = np.where(first == second, np.uint64(0), first * np.uint64(1_000_003) + second + np.uint64(1))
     return np.concatenate([single, pairs]).astype(np.uint64) % np.uint64(BUCKETS)
