@@ -90,6 +90,19 @@ def test_sketches_estimate_containment(spark):
     assert row["n"] == pytest.approx(1000, rel=0.15)
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    rng = random.Random(2)
+    long = [f"w{rng.random()}" for _ in range(3000)]
+    rows = []
+    for i in range(0, 80, 2):
+        at = rng.randrange(2900)
+        rows += [(i + 1, " ".join(long[at:at + 10])), (i, " ".join(long))]
+    found = sketch.compare_edits(documents(spark, rows))
+    assert {r["near_next"] for r in found.where("doc_id % 2 = 1").collect()} == {1.0}
+    other = documents(spark, [(1, "ten words that stand nowhere in the long text below"), (0, " ".join(long))])
+    assert {r["near_next"] for r in sketch.compare_edits(other).collect()} == {0.0}
+
+
 def test_edits_take_the_next_document(spark):
     rows = [(5, "abcdefghi"), (5000, "xyz"), (1, ""), (None, None), (4999, "ärger, großer"), (4998, "xyz")]
     got = {r["doc_id"]: r for r in sketch.compare_edits(documents(spark, rows)).collect()}
