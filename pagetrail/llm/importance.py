@@ -15,21 +15,31 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetrail.llm.arrow import in_batches, limit_text_batches
+from pagetrail.llm.expressions import words
 from pagetrail.llm.tables import keep, number_rows
 
 BUCKETS = 10_000
 #: At most so many labelled documents are read as examples of good text.
 MAX_TARGETS = 20_000
-#: A longer text's log weight is scaled down to that of this many n-grams.
+#: Without a cut, a longer text's log weight is scaled down to that of this many n-grams.
 #: Else chance adds up over long texts and outweighs what sets texts apart.
 WEIGHED_NGRAMS = 100
 #: The number drawn is that of documents with at least this log weight: those
 #: not clearly unlike the target.
 MIN_LOG_WEIGHT = -20.0
+#: Texts are grouped by these numbers of n-grams. Each group's weights are scaled
+#: so that ``MIN_LOG_WEIGHT`` falls where labelled documents that the target's
+#: model did not learn from are told apart best.
+LENGTHS = (25, 50, 100)
+#: With fewer good or bad examples than this, a group takes the cut of all
+#: texts; if those are too few as well, it has none.
+MIN_EXAMPLES = 5
+#: One in so many good examples is held out from the target's model.
+HELD_OUT = 4
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
@@ -51,6 +61,18 @@ def target_documents(labels: DataFrame, limit: int = MAX_TARGETS) -> DataFrame:
     return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
+def split_labels(labels: DataFrame, limit: int = MAX_TARGETS) -> tuple[DataFrame, DataFrame]:
+    """Ids of the documents that the target's model learns from, and
+    ``(doc_id, good)`` of labelled documents held out from it."""
+    good = target_documents(labels, limit).withColumn(
+        "place", F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")))
+    held_out = F.col("place") % HELD_OUT == 0
+    bad = (labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("best")).where("best = 0")
+           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    return (good.where(~held_out).select("doc_id"),
+            good.where(held_out).select("doc_id", F.lit(True).alias("good")).union(bad.select("doc_id", F.lit(False))))
+
+
 def log_ratios(documents: DataFrame, targets: DataFrame) -> np.ndarray:
     """For each bucket the log of its share in target texts over its share in all
     texts, from counts over the whole corpus. All are 0 without targets."""
@@ -77,12 +99,50 @@ def log_ratios(documents: DataFrame, targets: DataFrame) -> np.ndarray:
     return np.log(share[1]) - np.log(share[0])
 
 
-def log_weight(text: Column, ratios: np.ndarray) -> Column:
-    """How much likelier a text is under the target's model, as a logarithm; 0
-    for a null or empty text."""
+def best_cut(good: np.ndarray, bad: np.ndarray) -> float | None:
+    """The mean log ratio below 0 that best tells good from bad, given how many of
+    each have a mean of -2.00, -1.99 and so on; the middle one of equally good
+    cuts, or None with too few examples."""
+    if min(good.sum(), bad.sum()) < MIN_EXAMPLES:
+        return None
+    right = np.cumsum(bad)[:-1] / bad.sum() - np.cumsum(good)[:-1] / good.sum()
+    best = np.flatnonzero(np.isclose(right[:199], right[:199].max()))
+    return (best[len(best) // 2] - 199) / 100
+
+
+def _group(buckets: np.ndarray) -> int:
+    return int(np.searchsorted(LENGTHS, len(buckets), "right"))
+
+
+def length_cuts(documents: DataFrame, held_out: DataFrame, ratios: np.ndarray) -> list[float | None]:
+    """The best cut of each group of lengths."""
+    def place(text: str) -> int | None:
+        buckets = ngram_buckets(text)
+        if not len(buckets):
+            return None
+        return _group(buckets) * 1000 + int(np.clip(np.floor(ratios[buckets].mean() * 100), -200, 0)) + 200
+
+    def places(texts: pa.Array) -> pa.Array:
+        return pa.array([place(t.as_py() or "") for t in texts], pa.int32())
+
+    measured = (documents.select("doc_id", "text").join(F.broadcast(held_out), "doc_id")
+                .select("good", F.arrow_udf(places, "int")("text").alias("place")).where("place is not null"))
+    counts = np.zeros((len(LENGTHS) + 1, 2, 201))
+    for good, at, n in measured.groupBy("good", "place").count().collect():
+        counts[at // 1000, int(good), at % 1000] = n
+    overall = best_cut(counts[:, 1].sum(axis=0), counts[:, 0].sum(axis=0))
+    return [best_cut(good, bad) or overall for bad, good in counts]
+
+
+def log_weight(text: Column, ratios: np.ndarray, cuts: list[float | None]) -> Column:
+    """How much likelier a text is under the target's model, as a logarithm
+    scaled by the cut for the text's length; 0 for a null or empty text."""
     def weight(text: str) -> float:
         buckets = ngram_buckets(text)
-        return float(ratios[buckets].sum()) * min(1.0, WEIGHED_NGRAMS / max(1, len(buckets)))
+        if not len(buckets):
+            return 0.0
+        cut = cuts[_group(buckets)]
+        return float(ratios[buckets].mean()) * (MIN_LOG_WEIGHT / cut if cut else min(len(buckets), WEIGHED_NGRAMS))
 
     def weigh(texts: pa.Array) -> pa.Array:
         return pa.array([weight(t.as_py() or "") for t in texts], pa.float64())
@@ -100,7 +160,9 @@ def _draw(documents: DataFrame, labels: DataFrame, seed: int) -> tuple[DataFrame
     """Every document's weight and score, the score as an expression over the
     documents, and what a kept document's score must reach."""
     limit_text_batches(documents.sparkSession)
-    weight = log_weight(F.col("text"), log_ratios(documents, target_documents(labels)))
+    targets, held_out = split_labels(labels)
+    ratios = log_ratios(documents, targets)
+    weight = log_weight(F.col("text"), ratios, length_cuts(documents, held_out, ratios))
     noise = gumbel("doc_id", F.xxhash64("text"), seed=seed)
     scored = keep(documents.select("doc_id", weight.alias("log_weight"), noise.alias("noise"))
                   .withColumn("score", F.col("log_weight") + F.col("noise")).drop("noise"), "importance")
@@ -126,3 +188,15 @@ def keep_drawn(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFr
     meet a list of verdicts."""
     _, score, least = _draw(documents, labels, seed)
     return documents.select(F.struct("*").alias("doc"), score.alias("score")).where(F.col("score") >= least).select("doc.*")
+
+
+def held_out_accuracy(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """How well the draw agrees with a third of the labels when it knows only the
+    others: ``(short, quality, n, n_right)``, where texts of up to 50 words are
+    short."""
+    tested = F.pmod(F.xxhash64("doc_id", F.lit("tested")), F.lit(3)) == 0
+    verdicts = resample(documents, labels.where(~tested)).select("doc_id", "kept").distinct()
+    lengths = documents.select("doc_id", (F.size(words(F.coalesce("text", F.lit("")))) <= 50).alias("short")).distinct()
+    return (labels.where(tested).select("doc_id", "quality").distinct().join(verdicts, "doc_id").join(lengths, "doc_id")
+            .groupBy("short", "quality")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("kept") == (F.col("quality") == 1)).alias("n_right")))

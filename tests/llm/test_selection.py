@@ -38,6 +38,21 @@ def test_resampling_drops_text_unlike_the_target(spark):
     assert importance.keep_drawn(docs.where("false"), labels).count() == 0
 
 
+def test_resampling_drops_short_text_unlike_the_target(spark):
+    rng = random.Random(4)
+    good = [(i, sentence(rng, 8 if i % 3 == 0 else 80), "s") for i in range(600)]
+    bad = [(1000 + i, " | ".join(f"x{rng.randint(0, 30)}" for _ in range(4)), "s") for i in range(40)]
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 600, 2)] + [(1000 + i, 0) for i in range(0, 40, 2)],
+                                   "doc_id long, quality int")
+    docs = documents(spark, [*good, *bad])
+    verdict = {r["doc_id"]: r["kept"] for r in importance.resample(docs, labels).collect()}
+    assert sum(verdict[i] for i in range(1, 600, 2)) >= 297
+    assert not any(verdict[1000 + i] for i in range(1, 40, 2))
+    found = {(r["short"], r["quality"]): r for r in importance.held_out_accuracy(docs, labels).collect()}
+    assert set(found) == {(True, 0), (True, 1), (False, 1)}
+    assert found[True, 0]["n_right"] == found[True, 0]["n"] > 0
+
+
 def test_counts_match_plain_python(spark):
     rng = random.Random(3)
     made = ["", None, "a b", "a b c a b c", "x x x x x x", "\n\n \n", "one\ntwo\none\n one\n", "#tag & <b>|%$*"]
