@@ -75,7 +75,10 @@ def split_labels(labels: DataFrame, limit: int = MAX_TARGETS) -> tuple[DataFrame
 
 def log_ratios(documents: DataFrame, targets: DataFrame) -> np.ndarray:
     """For each bucket the log of its share in target texts over its share in all
-    texts, from counts over the whole corpus. All are 0 without targets."""
+    texts, from counts over the whole corpus. All are 0 without targets.
+
+    Copies of a text count once: a large group of them with few labels would
+    make its own n-grams look unlike the target."""
     schema = pa.schema([("bucket", pa.int32()), ("n", pa.int64()), ("n_target", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +92,9 @@ def log_ratios(documents: DataFrame, targets: DataFrame) -> np.ndarray:
         yield from in_batches(zip(range(BUCKETS), *n.tolist()), schema)
 
     marked = (documents.select("doc_id", "text")
-              .join(F.broadcast(targets.withColumn("target", F.lit(True))), "doc_id", "left").select("text", "target"))
+              .join(F.broadcast(targets.withColumn("target", F.lit(True))), "doc_id", "left")
+              .groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("target").alias("target"))
+              .select("text", "target"))
     # The number of buckets bounds what the driver receives.
     counts = (marked.mapInArrow(count, "bucket int, n long, n_target long")
               .groupBy("bucket").agg(F.sum("n"), F.sum("n_target")).toPandas().sort_values("bucket").to_numpy().T)

@@ -53,6 +53,14 @@ def test_resampling_drops_short_text_unlike_the_target(spark):
     assert found[True, 0]["n_right"] == found[True, 0]["n"] > 0
 
 
+def test_resampling_keeps_a_large_group_of_copies(spark):
+    rng = random.Random(9)
+    copied = sentence(rng, 250)
+    docs = documents(spark, [(i, sentence(rng), "s") for i in range(400)] + [(1000 + i, copied, "s") for i in range(100)])
+    labels = spark.createDataFrame([(i, 1) for i in range(400)], "doc_id long, quality int")
+    assert importance.keep_drawn(docs, labels).where("doc_id >= 1000").count() == 100
+
+
 def test_counts_match_plain_python(spark):
     rng = random.Random(3)
     made = ["", None, "a b", "a b c a b c", "x x x x x x", "\n\n \n", "one\ntwo\none\n one\n", "#tag & <b>|%$*"]
