@@ -9,6 +9,9 @@ message of role ``result`` answers the call with the same ``call_id``."""
 from __future__ import annotations
 
 import json
+import math
+import re
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,13 @@ from pagetrail.llm.tables import keep, number_rows
 
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list,
           "null": type(None)}
+# Keywords that hold schemas by name, in a list, or one.
+_MAPS, _LISTS, _SINGLE = ("properties", "$defs", "definitions"), ("anyOf", "allOf", "oneOf"), ("items", "additionalProperties", "not")
+# The last two lines constrain nothing.
+_KEYWORDS = {*_MAPS, *_LISTS, *_SINGLE, "type", "enum", "const", "$ref", "required", "minimum", "maximum", "exclusiveMinimum",
+             "exclusiveMaximum", "minLength", "maxLength", "pattern", "minItems", "maxItems", "uniqueItems",
+             "title", "description", "default", "examples", "$schema", "$id", "$comment", "deprecated", "readOnly",
+             "writeOnly"}
 
 
 def canonical(value: object) -> str:
@@ -33,37 +43,115 @@ def canonical(value: object) -> str:
     return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def schema_error(value: object, schema: dict, at: str = "arguments") -> str | None:
+def _subschemas(schema: dict) -> list:
+    """The schemas directly inside a schema."""
+    found = [x for k in _MAPS for x in schema.get(k, {}).values()] + [x for k in _LISTS for x in schema.get(k, [])]
+    return found + [schema[k] for k in _SINGLE if k in schema]
+
+
+def _resolve(ref: str, root: dict | bool) -> dict | bool:
+    if ref != "#" and not ref.startswith("#/"):
+        raise ValueError(f"only references within the schema are supported: {ref}")
+    found = root
+    for key in ref.split("/")[1:]:
+        key = unquote(key).replace("~1", "/").replace("~0", "~")
+        try:
+            found = found[int(key)] if isinstance(found, list) else found[key]
+        except (KeyError, IndexError, ValueError, TypeError):
+            raise ValueError(f"the schema has nothing at {ref}") from None
+    return found
+
+
+def check_schema(schema: dict | bool) -> None:
+    """Raise ``ValueError`` for a schema that ``schema_error`` can't apply in full."""
+    waiting, seen = [(schema, ())], set()
+    while waiting:
+        part, refs = waiting.pop()
+        if isinstance(part, bool) or (id(part), refs) in seen:
+            continue
+        seen.add((id(part), refs))
+        if not isinstance(part, dict) or isinstance(part.get("items"), list):
+            raise ValueError(f"not a supported schema: {part}")
+        if unknown := set(part) - _KEYWORDS:
+            raise ValueError(f"schema keywords that are not supported: {', '.join(sorted(unknown))}")
+        kinds = part.get("type", [])
+        if unknown := set([kinds] if isinstance(kinds, str) else kinds) - set(_TYPES):
+            raise ValueError(f"unknown type: {', '.join(sorted(unknown))}")
+        if "pattern" in part:
+            try:
+                re.compile(part["pattern"])
+            except re.error as e:
+                raise ValueError(f"pattern {part['pattern']}: {e}") from None
+        # Schemas that hold for the same value must not lead back to themselves.
+        same = [x for k in ("anyOf", "allOf", "oneOf") for x in part.get(k, [])] + [part[k] for k in part if k == "not"]
+        if "$ref" in part:
+            if part["$ref"] in refs:
+                raise ValueError(f"{part['$ref']} refers to itself")
+            waiting.append((_resolve(part["$ref"], schema), (*refs, part["$ref"])))
+        waiting += [(x, refs if any(x is y for y in same) else ()) for x in _subschemas(part)]
+
+
+def schema_error(value: object, schema: dict | bool, at: str = "arguments", root: dict | bool | None = None) -> str | None:
     """The first way in which a value departs from a JSON schema, or None. Knows
-    ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties``
-    (false), ``items``, ``minimum`` and ``maximum``."""
+    the keywords that ``check_schema`` lets pass; references are looked up in
+    ``root``, by default the schema itself."""
+    root = schema if root is None else root
+    if isinstance(schema, bool):
+        return None if schema else f"{at}: not allowed"
+    fails = lambda part: schema_error(value, part, at, root)
     kinds = schema.get("type", list(_TYPES))
     kinds = [kinds] if isinstance(kinds, str) else kinds
     if not any(isinstance(value, _TYPES[k]) and (not isinstance(value, bool) or k == "boolean") for k in kinds):
         return f"{at}: not of type {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
-        return f"{at}: not an allowed value"
-    if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
-        return f"{at}: out of range"
+    for allowed in [schema[k] if k == "enum" else [schema[k]] for k in ("enum", "const") if k in schema]:
+        if canonical(value) not in map(canonical, allowed):
+            return f"{at}: not an allowed value"
+    if "$ref" in schema and (error := fails(_resolve(schema["$ref"], root))):
+        return error
+    if error := next(filter(None, map(fails, schema.get("allOf", []))), None):
+        return error
+    if "anyOf" in schema and all(map(fails, schema["anyOf"])):
+        return f"{at}: fits none of the allowed forms"
+    if "oneOf" in schema and sum(fails(part) is None for part in schema["oneOf"]) != 1:
+        return f"{at}: does not fit exactly one of the allowed forms"
+    if "not" in schema and fails(schema["not"]) is None:
+        return f"{at}: of a form that is not allowed"
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        if not (schema.get("minimum", value) <= value <= schema.get("maximum", value)
+                and schema.get("exclusiveMinimum", -math.inf) < value < schema.get("exclusiveMaximum", math.inf)):
+            return f"{at}: out of range"
+    if isinstance(value, str):
+        if not schema.get("minLength", 0) <= len(value) <= schema.get("maxLength", math.inf):
+            return f"{at}: length out of range"
+        if "pattern" in schema and not re.search(schema["pattern"], value):
+            return f"{at}: does not match the pattern"
     if isinstance(value, list):
-        found = (schema_error(x, schema.get("items", {}), f"{at}[{i}]") for i, x in enumerate(value))
+        if not schema.get("minItems", 0) <= len(value) <= schema.get("maxItems", math.inf):
+            return f"{at}: number of items out of range"
+        if schema.get("uniqueItems") and len(set(map(canonical, value))) < len(value):
+            return f"{at}: repeated items"
+        found = (schema_error(x, schema.get("items", True), f"{at}[{i}]", root) for i, x in enumerate(value))
         return next(filter(None, found), None)
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in schema.get("required", []):
             if name not in value:
                 return f"{at}.{name}: missing"
         for name, x in value.items():
-            if name not in known and schema.get("additionalProperties") is False:
+            if name not in known and others is False:
                 return f"{at}.{name}: unknown"
-            if error := schema_error(x, known.get(name, {}), f"{at}.{name}"):
+            if error := schema_error(x, known.get(name, others), f"{at}.{name}", root):
                 return error
     return None
 
 
 def check_arguments(name: Column, arguments: Column, schemas: dict[str, dict]) -> Column:
     """A struct ``(json, error)``: the arguments as canonical JSON, null if they
-    aren't JSON, and what is wrong with them, null if nothing."""
+    aren't JSON, and what is wrong with them, null if nothing. Schemas that can't
+    be applied in full are refused at once."""
+    for schema in schemas.values():
+        check_schema(schema)
+
     def check(tool: str | None, text: str | None) -> tuple[str | None, str | None]:
         try:
             value = json.loads(text or "")

@@ -152,6 +152,35 @@ MESSAGES = "conv_id long, turn long, role string, text string, call_id string, n
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "number"}, "b": {"type": "array"}}}}
 
 
+@pytest.mark.parametrize("schema, good, bad", [
+    ({"anyOf": [{"type": "string"}, {"type": "null"}]}, None, 1),
+    ({"oneOf": [{"minimum": 1}, {"maximum": 3}]}, 5, 2),
+    ({"allOf": [{"minimum": 1}, {"maximum": 3}]}, 2, 5),
+    ({"not": {"type": "string"}}, 1, "a"),
+    ({"const": 1}, 1.0, True),
+    ({"enum": [1, "a"]}, "a", True),
+    ({"pattern": "^a+$"}, "aa", "ab"),
+    ({"minLength": 2, "maxLength": 3}, "éé", "é"),
+    ({"exclusiveMinimum": 0}, 1, 0),
+    ({"exclusiveMaximum": 9}, 8, 9),
+    ({"minItems": 1, "uniqueItems": True}, [1, True], [1, 1.0]),
+    ({"additionalProperties": {"type": "integer"}}, {"a": 1}, {"a": "b"}),
+    ({"$defs": {"n": {"items": {"$ref": "#/$defs/n"}, "type": "array"}}, "$ref": "#/$defs/n"}, [[], [[]]], [[1]]),
+])
+def test_schema_keywords(schema, good, bad):
+    tool_calls.check_schema(schema)
+    assert tool_calls.schema_error(good, schema) is None
+    assert tool_calls.schema_error(bad, schema)
+
+
+@pytest.mark.parametrize("schema", [
+    {"properties": {"a": {"multipleOf": 2}}}, {"$ref": "http://x/y"}, {"$ref": "#/$defs/a"}, {"$ref": "#"}, {"pattern": "("},
+    {"type": "text"}, {"items": [{}]}])
+def test_schemas_that_cannot_be_applied_are_refused(schema):
+    with pytest.raises(ValueError):
+        tool_calls.check_arguments("name", "arguments", {"a": schema})
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     call = lambda conv, turn, name, args, needs=(): (conv, turn, "call", None, f"c{turn}", name, args, list(needs))
     answer = lambda conv, turn, to, text: (conv, turn, "result", text, to, None, None, None)
