@@ -73,6 +73,10 @@ def write_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- links
 
+#: An error names at most so many missing pages; the folder it names lists all.
+NAMED_PAGES = 1000
+
+
 class MissingPagesError(RuntimeError):
     """Raised when listed pages have no stored file."""
 
@@ -94,8 +98,8 @@ def _stats(summary_row, quintile_row):
 def link_analysis(vertices: DataFrame, files: DataFrame, topk: int = 5, max_iter: int = pr.MAX_ITER,
                   prefix: str = pg.DEFAULT_PREFIX) -> LinkReport:
     """Page count, degree statistics, PageRank under the mass stop rule and
-    the top pages, as one row. Fails, naming them, if listed pages have
-    no stored file."""
+    the top pages, as one row. Fails if listed pages have no stored file,
+    naming the first ones and a folder that lists them all."""
     spark = vertices.sparkSession
     started = time.time()
     missing = pg.missing_pages(vertices, files, prefix)
@@ -103,8 +107,10 @@ def link_analysis(vertices: DataFrame, files: DataFrame, topk: int = 5, max_iter
     missing.write.parquet(folder)
     absent = spark.read.parquet(folder)
     if not absent.isEmpty():
-        ids = absent.agg(F.array_join(F.array_sort(F.collect_list("page_id")).cast("array<string>"), ", ")).first()[0]
-        raise MissingPagesError(f"{absent.count()} listed pages without a stored file, also listed in {folder}: {ids}")
+        count = absent.count()
+        ids = ", ".join(str(r["page_id"]) for r in absent.orderBy("page_id").limit(NAMED_PAGES).collect())
+        more = f" and {count - NAMED_PAGES} more" if count > NAMED_PAGES else ""
+        raise MissingPagesError(f"{count} listed pages without a stored file, also listed in {folder}: {ids}{more}")
     return _report(vertices, graph_edges(vertices, files, prefix), started, topk, max_iter)
 
 

@@ -37,6 +37,14 @@ def test_report_names_every_missing_page(spark):
     assert re.search(": (.*)", str(error.value))[1].split(", ") == [str(i) for i in range(150) if i != 3]
 
 
+def test_report_names_the_first_of_very_many_missing_pages(spark):
+    with pytest.raises(jobs.MissingPagesError) as error:
+        jobs.link_analysis(page_set(manifest(spark, range(5000))), files(spark, {"html-pages/3.html": ""}))
+    said = str(error.value)
+    assert said.startswith("4999 listed pages") and said.endswith(", 1000 and 3999 more")
+    assert spark.read.parquet(re.search("listed in (.*): 0, ", said)[1]).count() == 4999
+
+
 def test_lenient_report_leaves_missing_pages_out(spark, scratch):
     store = graph_files(spark, {0: [1, 2], 1: [0, 9], 2: []})
     report = jobs.lenient_link_analysis(page_set(manifest(spark, [0, 1, 2, 9])), store, scratch)
