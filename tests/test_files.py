@@ -48,7 +48,7 @@ def test_link_analysis_fails_naming_missing_pages(spark):
     try:
         jobs.link_analysis(vertices, store)
     except jobs.MissingPagesError as err:
-        assert "[2]" in str(err)
+        assert str(err).endswith(": 2")
     else:
         raise AssertionError("expected a failure")
 
