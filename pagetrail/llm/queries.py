@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.llm import byte_bpe, host_rules, importance, packing, sharding, simhash, sketch, token_files, warc
+from pagetrail.llm import (bit_slices, byte_bpe, host_rules, importance, packing, sharding, simhash, sketch, token_files,
+                           warc)
 from pagetrail.session import run_dir
 from pagetrail.sources.tables import read_table
 
@@ -67,3 +68,13 @@ def sketch_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's quality counts and the verdict of the rules."""
     return host_rules.count_documents(read_table(spark, base_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five embeddings most like each fiftieth one, by the inner product of
+    components in whole 256ths."""
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    vectors = (read_table(spark, base_dir, "embeddings").where(bit_slices.finite("embedding"))
+               .select("vec_id", whole.alias("vector")))
+    found = bit_slices.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
