@@ -141,7 +141,7 @@ def find_runs(words: np.ndarray) -> np.ndarray:
 def _search(texts: list[list[bytes]]) -> Iterator[dict]:
     """The runs of each text, and the text without their repetitions."""
     numbers: dict[bytes, int] = {}
-    lengths = np.array([len(x) for x in texts])
+    lengths = np.array([len(x) for x in texts], np.int64)
     known = [numbers.setdefault(w, len(numbers)) for x in texts for w in x]
     # A number of its own before each text and at the end keeps texts apart.
     ends = np.append(0, np.cumsum(lengths))

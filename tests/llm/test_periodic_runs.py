@@ -5,8 +5,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pagetrail.llm import periodic_runs
 from pagetrail.llm.periodic_runs import PRIME, _search, describe_runs, transform
 
 
@@ -79,3 +81,11 @@ def test_long_periods_among_other_texts():
     texts = [phrase[:n] for n in (40, 3000)] + [phrase[:n] * 2 + phrase[:5] for n in (6, 63, 500, 3000)] + [[b"a"] * 40_000]
     got = [[tuple(r.values()) for r in found["runs"]] for found in _search(texts)]
     assert got == [[], []] + [[(0, 2 * n + 5, n)] for n in (6, 63, 500, 3000)] + [[(0, 40_000, 1)]]
+
+
+@pytest.mark.parametrize("limit", [1, 24, 1000])
+def test_texts_are_searched_in_groups(monkeypatch, limit):
+    monkeypatch.setattr(periodic_runs, "GROUP_WORDS", limit)
+    found = periodic_runs._search_all(pa.array(["a b c " * 4, None, "d " * 12, "e f " * 6])).to_pylist()
+    assert [[r["period"] for r in x["runs"]] for x in found] == [[3], [], [1], [2]]
+    assert periodic_runs._search_all(pa.array([], pa.string())).to_pylist() == []
