@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetrail.llm import host_rules, importance, packing, simhash
-from pagetrail.llm.tables import keep
 from pagetrail.llm.token_files import tokenizer_json
+from pagetrail.sources.stored import keep
 from pagetrail.sources.tables import read_table
 
 

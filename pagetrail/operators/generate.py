@@ -21,12 +21,11 @@ from pagetrail.session import shared_dir
 PAGE_HEADER = "<!DOCTYPE html>\n<html>\n<body>\n"
 PAGE_FOOTER = "</body>\n</html>\n"
 FILLER = (
-    "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore "
-    "et dolore magna aliqua. Ut enim ad\n"
-    "minim veniam, quis nostrud exercitation ullamco laboris nisi ut aliquip ex ea commodo consequat. "
-    "Duis aute irure dolor in reprehenderit in voluptate velit esse\n"
-    "cillum dolore eu fugiat nulla pariatur. Excepteur sint occaecat cupidatat non proident, sunt in culpa "
-    "qui officia deserunt mollit anim id est laborum.\n<p>\n"
+    "This page belongs to a generated corpus and says nothing of its own. It stands in for the text that a\n"
+    "visitor would find between two links: a few plain sentences about the weather, the harbour and the old\n"
+    "bridge, long enough that a file has the size of a real article. Whoever measures how fast pages are read\n"
+    "should see mostly words like these and only now and then a link, since that is how most pages on the web\n"
+    "look.\n<p>\n"
 )
 LINK_OPEN = '<a HREF="'
 LINK_CLOSE = '.html"> This is a link </a>\n<p>\n'

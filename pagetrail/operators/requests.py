@@ -59,11 +59,16 @@ def declared_country(headers: Column) -> Column:
     return ustrip(header_value(headers, "X-Country"))
 
 
-def request_fields(requests: DataFrame, prefix: str = DEFAULT_PREFIX,
-                   blocklist=BLOCKLIST, deduplicate: bool = True, compact: bool = False) -> DataFrame:
-    """One row per distinct request with every derived field the decisions
-    need: method_upper, allowed, file, object, country, blocked, client_ip.
-    Works on batch and streaming DataFrames alike; pass
+#: What ``request_fields`` derives from a request, and the part that decides its outcome.
+FIELDS = ("received_at", "path", "remote_addr", "method_upper", "file", "country", "client_ip")
+DECISIVE = ("method_upper", "file", "country")
+
+
+def request_fields(requests: DataFrame, prefix: str = DEFAULT_PREFIX, blocklist=BLOCKLIST,
+                   deduplicate: bool = True, columns: tuple[str, ...] = FIELDS) -> DataFrame:
+    """One row per distinct request with its id and the derived ``columns``, and
+    what follows from them: ``allowed`` from the method, ``object`` from the file and
+    ``blocked`` from the country. Works on batch and streaming DataFrames alike; pass
     ``deduplicate=False`` when the caller has already removed copies.
 
     Copies of a request are identical rows, so the fields are derived
@@ -76,9 +81,9 @@ def request_fields(requests: DataFrame, prefix: str = DEFAULT_PREFIX,
 
     Intermediate values get their own projection step, so that each map
     lookup and regular expression is evaluated once per row rather than
-    once per reference. ``compact`` leaves out the raw ``path`` and
-    ``remote_addr`` (paths can be kilobytes long), for reports that use
-    neither, so the de-duplication shuffle does not carry them."""
+    once per reference. Name only the columns that a job needs: the
+    de-duplication compares and shuffles all of them, and Spark can't drop
+    one that turns out to be unused."""
     head = prefix.strip("/") + "/"
     staged = (requests.where(F.col("request_id").isNotNull()).select(
         "request_id", "received_at", "path", "remote_addr",
@@ -94,18 +99,15 @@ def request_fields(requests: DataFrame, prefix: str = DEFAULT_PREFIX,
                          .otherwise(F.coalesce("_segment", F.lit(""))), "^/+", "").alias("_name"),
         F.when(F.col("_forwarded") != "", ustrip(F.substring_index("_forwarded", ",", 1)))
         .otherwise(F.col("remote_addr")).alias("client_ip"))
-    raw = [] if compact else ["path", "remote_addr"]
-    derived = staged.select(
-        "request_id", "received_at", *raw, "method_upper",
-        F.when(F.col("_name").startswith(head), F.substring("_name", len(head) + 1, 1 << 30))
-        .otherwise(F.col("_name")).alias("file"),
-        "country", "client_ip")
+    file = (F.when(F.col("_name").startswith(head), F.substring("_name", len(head) + 1, 1 << 30))
+            .otherwise(F.col("_name")))
+    derived = staged.withColumn("file", file).select("request_id", *[c for c in FIELDS if c in columns])
     if deduplicate:
         derived = derived.dropDuplicates(["request_id"]) if derived.isStreaming else derived.distinct()
-    return (derived
-            .withColumn("allowed", F.col("method_upper") == "GET")
-            .withColumn("object", object_key(F.col("file"), prefix))
-            .withColumn("blocked", F.col("country").isin(*blocklist)))
+    following = {"method_upper": ("allowed", F.col("method_upper") == "GET"),
+                 "file": ("object", object_key(F.col("file"), prefix)),
+                 "country": ("blocked", F.col("country").isin(*blocklist))}
+    return derived.withColumns(dict(pair for name, pair in following.items() if name in columns))
 
 
 def flag_methods(fields: DataFrame) -> DataFrame:

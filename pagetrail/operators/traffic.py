@@ -44,24 +44,20 @@ def top_blocked_clients(fields: DataFrame, k: int = 10) -> DataFrame:
         .select(F.col("rank").cast("int"), "client_ip", "requests", "countries")
 
 
-def served_objects(classified: DataFrame) -> DataFrame:
-    """Per object with at least one ``ok`` request: requests, bytes served
-    and first and last serving time."""
-    return (classified.where(F.col("outcome") == "ok")
-            .groupBy("object")
-            .agg(_count().alias("requests"), F.first("size").alias("size"),
-                 F.min("received_at").alias("first_served"), F.max("received_at").alias("last_served"))
-            .select("object", "requests", (F.col("requests") * F.col("size")).alias("bytes"),
-                    "first_served", "last_served"))
+def served_objects(classified: DataFrame, *more) -> DataFrame:
+    """Per object with at least one ``ok`` request: requests, bytes served and
+    ``more`` aggregates."""
+    return (classified.where(F.col("outcome") == "ok").groupBy("object")
+            .agg(_count().alias("requests"), (_count() * F.first("size")).alias("bytes"), *more))
 
 
 def bytes_served_per_object(classified: DataFrame) -> DataFrame:
-    return served_objects(classified)
+    """With each object's first and last serving time."""
+    return served_objects(classified, F.min("received_at").alias("first_served"), F.max("received_at").alias("last_served"))
 
 
 def top_requested_files(classified: DataFrame, k: int = 10) -> DataFrame:
-    served = served_objects(classified).select("object", "requests", "bytes")
-    return top_by(served, k, "requests", "object") \
+    return top_by(served_objects(classified), k, "requests", "object") \
         .select(F.col("rank").cast("int"), "object", "requests", "bytes")
 
 
@@ -126,15 +122,16 @@ def approx_distinct_clients_per_country(fields: DataFrame, rsd: float = 0.01) ->
 
 def approx_top_requested_files(fields: DataFrame, support: float = 0.01) -> DataFrame:
     """Objects requested by at least ``support`` of all requests with a file
-    name, with their request counts.
+    name, with their approximate request counts.
 
-    Counting is one partially aggregated shuffle: each map task emits one
-    row per object it saw, so the counts are exact (well inside the error
-    the report allows) and the hot pages cost no more than cold ones."""
-    named = fields.where(F.col("file") != "")
-    total = named.agg(_count()).scalar()
-    counts = named.groupBy("object").agg(_count().alias("requests"))
-    return counts.where(F.col("requests") >= F.lit(support) * total)
+    One pass keeps a sketch of the most frequent objects, whose size depends on
+    ``support`` alone. A count is off by less than a fortieth of ``support``, so objects
+    that reach 0.95 of it are returned: all that qualify, and none below 0.9."""
+    tracked = int(200 / support)
+    top = F.call_function("approx_top_k", F.col("object"), F.lit(int(2 / support)), F.lit(tracked))
+    return (fields.where(F.col("file") != "").agg(top.alias("top"), _count().alias("total"))
+            .select("total", F.inline("top")).where(F.col("count") >= F.lit(0.95 * support) * F.col("total"))
+            .select(F.col("item").alias("object"), F.col("count").alias("requests")))
 
 
 def country_outcomes(classified: DataFrame) -> DataFrame:
@@ -158,7 +155,7 @@ def orphan_page_traffic(orphans: DataFrame, classified: DataFrame, prefix: str =
 def dead_link_targets(linked: DataFrame, stored: DataFrame, classified: DataFrame) -> DataFrame:
     """``(object, links, linking_pages, requests)``: linked objects that are not
     stored, and how many requests failed for want of them."""
-    failed = missing_file_requests(classified).select("object", "requests")
+    failed = classified.where(F.col("outcome") == "not_found").groupBy("object").agg(_count().alias("requests"))
     return (linked.join(stored, "object", "left_anti").join(failed, "object", "left")
             .select("object", "links", "linking_pages", F.coalesce("requests", F.lit(0)).cast("long").alias("requests")))
 

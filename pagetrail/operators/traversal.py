@@ -1,7 +1,8 @@
-"""Graph traversals over the edge table: weakly connected components and
-breadth-first hop distances.
+"""Graph traversals over the edge table: weakly and strongly connected
+components, the link graph's core and what surrounds it, and breadth-first hop
+distances.
 
-Both iterate on the driver with one small action per round (a count or a
+All iterate on the driver with one small action per round (a count or a
 sum), checkpointing each round's state so that plans stay flat and a lost
 executor recomputes at most one round.
 """
@@ -32,46 +33,107 @@ def _freeze(df: DataFrame, measure=None):
     return stored, value
 
 
-def _label_sum():
-    return F.sum(F.col("label").cast("decimal(38,0)"))
+def _least_leading(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, label)``: the smallest node from which links ``(src, dst)`` lead to
+    each of ``nodes``, itself included.
+
+    Each round a node takes the smallest label among itself and the nodes that link
+    to it, then the label of the node it names, which leads to it too. So long paths
+    take about log(length) rounds. Labels only fall, and the loop ends when their sum
+    stays the same. Names are looked up once for each label, and only those that
+    changed meet the nodes again, so a label that most nodes share is no hot key."""
+    def frozen(labels: DataFrame):
+        return _freeze(labels, F.sum(F.col("label").cast("decimal(38,0)")))
+
+    labels, total = frozen(nodes.select("node", F.col("node").alias("label")))
+    current = labels
+    while True:
+        seen = (links.join(current.select(F.col("node").alias("src"), "label"), "src")
+                .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("near")))
+        labels, new_total = frozen(current.join(seen, "node", "left").select("node", F.least("label", "near").alias("label")))
+        if new_total == total:
+            return labels
+        total = new_total
+        named = labels.select(F.col("label").alias("node")).distinct()
+        further = (labels.join(named, "node", "left_semi").where("label < node")
+                   .select(F.col("node").alias("label"), F.col("label").alias("far")))
+        current = labels.join(further, "label", "left").select("node", F.coalesce("far", "label").alias("label"))
 
 
 def link_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(page_id, component)``: each page's weakly connected component,
-    named by its smallest page id; an isolated page is its own component.
-
-    Min-label propagation with pointer jumping: each round a page takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease and are always ids of the same component,
-    so the loop ends when their sum stops changing, with every page
-    labelled by its component's minimum. Pointer jumping halves label
-    chains each round, so long paths need about log(length) rounds rather
-    than one round per hop. Hub pages are absorbed by partial aggregation
-    and adaptive skew-join splitting."""
+    named by its smallest page id; an isolated page is its own component."""
     shared_dir(vertices.sparkSession)
-    pairs = (edges.where(F.col("src") != F.col("dst"))
-             .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
-    # Both directions of every distinct pair. It is not pre-partitioned by
-    # neighbour: a hub neighbour would then fill one cached partition that
-    # no task split can reach, while a per-round shuffle lets adaptive
-    # execution split the hub's rows across tasks.
-    adjacent = _freeze(pairs.select(F.col("a").alias("node"), F.col("b").alias("nbr"))
-                       .union(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr"))))
-    labels, total = _freeze(vertices.select(F.col("page_id").alias("node"), F.col("page_id").alias("label")),
-                            _label_sum())
-    while True:
-        seen = (adjacent.join(labels.select(F.col("node").alias("nbr"), F.col("label").alias("nl")), "nbr")
-                .groupBy("node").agg(F.min("nl").alias("nl")))
-        spread = (labels.join(seen, "node", "left")
-                  .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        hop = spread.select(F.col("node").alias("via"), F.col("label").alias("far"))
-        jumped = (spread.join(hop, spread["label"] == hop["via"], "left")
-                  .select("node", F.least("label", F.coalesce("far", "label")).alias("label")))
-        labels, new_total = _freeze(jumped, _label_sum())
-        if new_total == total:
+    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    # Not pre-partitioned: a hub's rows would then fill one partition that no task
+    # split can reach, while a shuffle each round lets adaptive execution split them.
+    both = _freeze(pairs.union(pairs.select("dst", "src")).distinct())
+    return _least_leading(vertices.select(F.col("page_id").alias("node")), both).select(
+        F.col("node").alias("page_id"), F.col("label").alias("component"))
+
+
+def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(page_id, component)``: pages that can all reach each other along links share
+    a component, named by its smallest page id.
+
+    A page without a link in or out is alone. The others are put in a random order.
+    Each takes the first page that leads to it as its root; a component never spreads
+    over two roots. Pages that also lead back to their root are its component. The rest
+    goes on with the links that stay within a root, in another order each time, so that
+    no numbering of the pages makes many rounds."""
+    shared_dir(vertices.sparkSession)
+    links = _freeze(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    found = vertices.select("page_id", F.col("page_id").alias("component")).where("false")
+    for turn in count():
+        ends = [links.select(F.col(c).alias("page_id")).distinct() for c in ("src", "dst")]
+        pages, left = _freeze(ends[0].join(ends[1], "page_id", "left_semi"), F.count(F.lit(1)))
+        if not left:
             break
-        total = new_total
-    return labels.select(F.col("node").alias("page_id"), F.col("label").alias("component"))
+        # xxhash64 of one number is a permutation, so no two pages share a key.
+        key = lambda page: F.xxhash64(page, F.lit(turn))
+        for end in ("src", "dst"):
+            links = links.join(pages.select(F.col("page_id").alias(end)), end, "left_semi")
+        keyed = _freeze(links.select(key("src").alias("src"), key("dst").alias("dst")))
+        nodes = pages.select(key("page_id").alias("node"))
+        labels = _least_leading(nodes, keyed)
+        at = lambda end, name: labels.select(F.col("node").alias(end), F.col("label").alias(name))
+        within = _freeze(keyed.join(at("src", "a"), "src").join(at("dst", "b"), "dst").where("a = b").select("src", "dst"))
+        back = _least_leading(nodes, within.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        both = labels.withColumnRenamed("label", "root").join(back, "node")
+        marked = _freeze(pages.withColumn("node", key("page_id")).join(both, "node"))
+        whole = marked.where("root = label")
+        names = whole.groupBy("root").agg(F.min("page_id").alias("component"))
+        found = _freeze(found.union(whole.join(names, "root").select("page_id", "component")))
+        rest = marked.where("root <> label").select("page_id", "root", "label")
+        at = lambda end: rest.select(F.col("page_id").alias(end), F.struct("root", "label").alias(f"{end}_part"))
+        links = _freeze(links.join(at("src"), "src").join(at("dst"), "dst").where("src_part = dst_part").select("src", "dst"))
+    return vertices.join(found, "page_id", "left").select("page_id", F.coalesce("component", "page_id").alias("component"))
+
+
+def bow_tie(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(page_id, component, role)``: the shape of the link graph. The ``core`` is the
+    largest set of pages that all reach each other (of equal ones that with the
+    smallest page id). Pages that lead to it are ``in``, pages that it leads to are
+    ``out``, and all others ``other``. ``component`` is as in ``strong_components``."""
+    components = _freeze(strong_components(vertices, edges))
+    core = (components.groupBy("component").agg(F.count(F.lit(1)).alias("pages"))
+            .orderBy(F.desc("pages"), "component").select("component").first())
+    if core is None:
+        return components.withColumn("role", F.lit("core"))
+    # A permutation that makes the core the smallest number of all.
+    first = -(1 << 63)
+    node = F.col("component").bitwiseXOR(F.lit(core[0])).bitwiseXOR(F.lit(first))
+    at = lambda end: components.select(F.col("page_id").alias(end), node.alias(f"{end}_node"))
+    links = _freeze(edges.select("src", "dst").join(at("src"), "src").join(at("dst"), "dst").where("src_node <> dst_node")
+                    .select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst")).distinct())
+    nodes = components.select(node.alias("node")).distinct()
+    reached = _least_leading(nodes, links).where(F.col("label") == first).select("node", F.lit(True).alias("reached"))
+    leading = (_least_leading(nodes, links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+               .where(F.col("label") == first).select("node", F.lit(True).alias("leading")))
+    role = (F.when(F.col("node") == first, "core").when(F.col("leading"), "in").when(F.col("reached"), "out")
+            .otherwise("other"))
+    return (components.withColumn("node", node).join(reached, "node", "left").join(leading, "node", "left")
+            .select("page_id", "component", role.alias("role")))
 
 
 def hop_distance(vertices: DataFrame, edges: DataFrame, start: int = 0) -> DataFrame:

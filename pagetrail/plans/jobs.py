@@ -26,6 +26,7 @@ from pagetrail.operators.links import extract_links, filter_links, graph_edges
 from pagetrail.session import run_dir
 from pagetrail.sources import files as fl
 from pagetrail.sources import pages as pg
+from pagetrail.sources.stored import rank_rows
 from pagetrail.sources.tables import http_requests, page_files, page_manifest, page_set, topic_messages
 
 log = logging.getLogger("pagetrail")
@@ -169,7 +170,7 @@ def rank_vs_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     vertices = page_set(page_manifest(spark, base_dir))
     files = page_files(spark, base_dir)
     ranks = pr.pagerank(vertices, graph_edges(vertices, files)).ranks
-    classified = rq.classify(rq.request_fields(http_requests(spark, base_dir), compact=True), rq.object_keys(files))
+    classified = rq.classify(rq.request_fields(http_requests(spark, base_dir), columns=rq.DECISIVE), rq.object_keys(files))
     served = (classified.where(F.col("outcome") == "ok").groupBy("object")
               .agg(F.count(F.lit(1)).alias("requests")))
     keyed = ranks.select("page_id", "score", pg.page_key(F.col("page_id")).alias("object"))
@@ -287,6 +288,34 @@ def block_event_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
                             run_dir(spark, "block_event_reconciliation"))
 
 
+def pair_events(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each blocked request with the event it led to: ``(request_id, message_id,
+    country, file, path, remote_addr, received_at, publish_time, delay_us)``.
+
+    An event doesn't name its request. So among those with the same country, file,
+    path and client, the first request is paired with the first event, the second with
+    the second, and so on. What is left over on either side stays, without a
+    counterpart and a delay."""
+    keys = ["country", "file", "path", "remote_addr"]
+    blocked = (rq.request_fields(requests, columns=(*rq.DECISIVE, "path", "client_ip", "received_at")).where("allowed and blocked")
+               .select("request_id", "received_at", "country", "file", "path", F.col("client_ip").alias("remote_addr")))
+    sent = (ev.parse_events(messages).where("valid").select("message_id", "publish_time", *keys)
+            .dropDuplicates(["message_id"]))
+    left = rank_rows(blocked, keys, ["received_at", "request_id"], "place")
+    right = rank_rows(sent, keys, ["publish_time", "message_id"], "place").select(
+        "message_id", "publish_time", *[F.col(c).alias(f"sent_{c}") for c in [*keys, "place"]])
+    same = [left[c].eqNullSafe(right[f"sent_{c}"]) for c in [*keys, "place"]]
+    # A side that is missing has nulls in every column, its own id included.
+    known = lambda c: F.when(F.col("request_id").isNull(), F.col(f"sent_{c}")).otherwise(F.col(c)).alias(c)
+    return left.join(right, same, "full").select(
+        "request_id", "message_id", *map(known, keys), "received_at", "publish_time",
+        (F.unix_micros("publish_time") - F.unix_micros("received_at")).alias("delay_us"))
+
+
+def event_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pair_events(http_requests(spark, base_dir), topic_messages(spark, base_dir))
+
+
 def merge_audit_log(messages: DataFrame, table: str, now: dt.datetime | None = None) -> DataFrame:
     """Add each valid message id not yet in the audit table at ``table``
     (Parquet) exactly once; existing rows are never changed, so reruns and

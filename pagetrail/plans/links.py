@@ -152,3 +152,7 @@ def link_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def hop_distance_from_hub(spark: SparkSession, base_dir: str, start: int = 0) -> DataFrame:
     vertices, edges = edges_of(spark, base_dir)
     return tv.hop_distance(vertices, edges, start)
+
+
+def link_bow_tie(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tv.bow_tie(*edges_of(spark, base_dir))

@@ -28,14 +28,17 @@ def page_key(page_id: Column, prefix: str = DEFAULT_PREFIX) -> Column:
     return F.concat(F.lit(prefix.strip("/") + "/"), page_id.cast("string"), F.lit(".html"))
 
 
-def files_by_page_id(files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Stored objects whose key is a canonical page file name, as
-    ``(page_id, content)``."""
+def page_id_of(key: Column, prefix: str = DEFAULT_PREFIX) -> Column:
+    """The id of the page whose file has this object key, null for other objects."""
     head = prefix.strip("/") + "/"
-    name = F.substring(F.col("object_key"), len(head) + 1, 1 << 30)
-    digits = F.regexp_extract(name, _CANONICAL_ID, 1)
-    return (files.where(F.col("object_key").startswith(head))
-            .select(F.when(digits != "", digits).try_cast("long").alias("page_id"), "content")
+    digits = F.regexp_extract(F.substring(key, len(head) + 1, 1 << 30), _CANONICAL_ID, 1)
+    return F.when(key.startswith(head) & (digits != ""), digits).try_cast("long")
+
+
+def files_by_page_id(files: DataFrame, prefix: str = DEFAULT_PREFIX, *columns: str) -> DataFrame:
+    """Stored objects whose key is a canonical page file name, as ``page_id`` and
+    ``columns``, by default the ``content``."""
+    return (files.select(page_id_of(F.col("object_key"), prefix).alias("page_id"), *(columns or ["content"]))
             .where(F.col("page_id").isNotNull()))
 
 
