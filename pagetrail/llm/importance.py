@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pagetrail.llm.arrow import in_batches, limit_text_batches
 from pagetrail.llm.expressions import words
-from pagetrail.llm.tables import keep, number_rows
+from pagetrail.sources.stored import keep, number_rows
 
 BUCKETS = 10_000
 #: At most so many labelled documents are read as examples of good text.

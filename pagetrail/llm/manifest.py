@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetrail.llm.tables import keep, number_rows
+from pagetrail.sources.stored import keep, number_rows
 
 #: Neighbours that share a digest, as a power of two.
 RUN_BITS = 3

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.llm.tables import number_rows
+from pagetrail.sources.stored import number_rows
 
 
 def permute(position: Column, size: int, seed: int = 0, rounds: int = 6) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetrail.llm.expressions import let, words
-from pagetrail.llm.tables import number_rows
+from pagetrail.sources.stored import number_rows
 
 FRACTION = 1 / 8
 SHINGLE_WORDS = 5

@@ -11,13 +11,22 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections.abc import Iterable, Iterator
+from itertools import count, groupby
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from pagetrail.llm.tables import keep, number_rows
+from pagetrail.llm.arrow import in_batches
+from pagetrail.session import run_dir
+from pagetrail.sources.stored import keep, rank_rows
+
+#: Calls of one conversation that a task orders at once.
+BLOCK_CALLS = 1 << 14
 
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list,
           "null": type(None)}
@@ -167,29 +176,69 @@ def check_arguments(name: Column, arguments: Column, schemas: dict[str, dict]) -
     return F.arrow_udf(check_all, "struct<json: string, error: string>")(name, arguments)
 
 
+def _settle(rows: Iterable[dict]) -> Iterator[tuple[object, str, int]]:
+    """``(conv_id, call_id, level)`` of the calls of each conversation's block, as far
+    as levels follow from ``base``, the highest one needed outside the block. Rows
+    come block by block."""
+    for (conversation, _), block in groupby(rows, lambda r: (r["conv_id"], r["block"])):
+        calls = {r["call_id"]: r for r in block if not r["outside"]}
+        levels = {name: r["base"] + 1 for name, r in calls.items()}
+        missing, users = {name: len(r["inside"]) for name, r in calls.items()}, {}
+        for name, r in calls.items():
+            for needed in r["inside"]:
+                users.setdefault(needed, []).append(name)
+        done = [name for name in calls if not missing[name]]
+        for name in done:  # grows meanwhile
+            for user in users.get(name, []):
+                levels[user] = max(levels[user], levels[name] + 1)
+                missing[user] -= 1
+                if not missing[user]:
+                    done.append(user)
+        yield from ((conversation, name, levels[name]) for name in done)
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """``(conv_id, call_id, level)`` in topological order: 0 for calls that need no
     other, else one more than the highest level among those they need. Calls
     that need one another in a circle, or a call that doesn't exist, have no
     level.
 
-    A round settles all calls whose needs are settled, so there are as many
-    rounds as levels."""
-    needs = keep(calls.select("conv_id", "call_id", F.explode(F.array_distinct("needs")).alias("needed")).distinct(),
-                 "call-needs")
-    waiting = keep(calls.select("conv_id", "call_id", F.coalesce(F.size(F.array_distinct("needs")), F.lit(0))
-                                .alias("open")).dropDuplicates(["conv_id", "call_id"]), "calls")
-    settled = fresh = keep(waiting.where("open <= 0").select("conv_id", "call_id", F.lit(0).alias("level")), "call-levels")
-    level = 0
-    while not fresh.isEmpty():
-        level += 1
-        met = (needs.join(settled.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"])
-               .groupBy("conv_id", "call_id").agg(F.count(F.lit(1)).alias("met")))
-        fresh = keep(waiting.join(met, ["conv_id", "call_id"]).where("open = met")
-                     .join(settled, ["conv_id", "call_id"], "left_anti")
-                     .select("conv_id", "call_id", F.lit(level).alias("level")), "call-levels")
-        settled = settled.union(fresh)
-    return settled
+    A task orders a whole conversation, or 16,384 of its calls by turn if it has
+    more. Such blocks may need one another's levels, so they take turns until no
+    call is settled any more. However long a chain of calls is, each turn reads the
+    levels so far as one table."""
+    spark = calls.sparkSession
+    named = keep(calls.select("conv_id", "call_id", "turn", F.array_distinct("needs").alias("needs"))
+                 .dropDuplicates(["conv_id", "call_id"]), "calls")
+    placed = keep(rank_rows(named, ["conv_id"], ["turn", "call_id"], "place")
+                  .select("conv_id", "call_id", F.floor(F.col("place") / BLOCK_CALLS).alias("block"), "needs"), "call-blocks")
+    owners = placed.select("conv_id", F.col("call_id").alias("needed"), F.col("block").alias("owner"))
+    needs = keep(placed.select("conv_id", "call_id", "block", F.explode("needs").alias("needed"))
+                 .join(owners, ["conv_id", "needed"], "left"), "call-needs")
+    folder = run_dir(spark, "call-levels")
+    schema = StructType([placed.schema["conv_id"], placed.schema["call_id"], StructField("level", IntegerType())])
+    arrow_schema = to_arrow_schema(schema)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(_settle(r for b in batches for r in b.to_pylist()), arrow_schema)
+
+    waiting, known = placed.select("conv_id", "call_id", "block"), spark.createDataFrame([], schema)
+    for turn in count():
+        met = needs.join(known.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left")
+        unknown, here = F.col("level").isNull(), F.col("block").eqNullSafe(F.col("owner"))
+        state = met.groupBy("conv_id", "call_id").agg(
+            F.max("level").alias("base"), F.collect_list(F.when(unknown & here, F.col("needed"))).alias("inside"),
+            F.count_if(unknown & ~here).alias("outside"))
+        rows = waiting.join(state, ["conv_id", "call_id"], "left").select(
+            "conv_id", "call_id", "block", F.coalesce("base", F.lit(-1)).alias("base"),
+            F.coalesce("inside", F.array().cast("array<string>")).alias("inside"), F.coalesce("outside", F.lit(0)).alias("outside"))
+        grouped = rows.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block")
+        grouped.mapInArrow(settle, schema).write.parquet(f"{folder}/turn={turn}")
+        known = spark.read.schema(schema).parquet(folder).select(*schema.names)
+        fresh = spark.read.schema(schema).parquet(f"{folder}/turn={turn}")
+        if fresh.isEmpty() or needs.where("block <> owner").isEmpty():
+            return known
+        waiting = keep(waiting.join(fresh, ["conv_id", "call_id"], "left_anti"), "waiting-calls")
 
 
 def link_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -213,10 +262,9 @@ def link_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
                .agg(F.min(F.struct("result_turn", "text")).alias("answer")))
     linked = keep(calls.join(answers, ["conv_id", "call_id"], "left").join(call_levels(calls), ["conv_id", "call_id"], "left")
                   .withColumn("checked", check_arguments(F.col("name"), F.col("arguments"), schemas)), "linked-calls")
-    order = number_rows(linked.select("conv_id", "call_id", F.col("level").isNull().alias("last"), "level", "turn"),
-                        "conv_id", "last", "level", "turn", "call_id", column="row")
-    starts = order.groupBy("conv_id").agg(F.min("row").alias("first_row"))
-    places = order.join(starts, "conv_id").select("conv_id", "call_id", (F.col("row") - F.col("first_row")).alias("position"))
+    order = linked.select("conv_id", "call_id", F.col("level").isNull().alias("last"), "level", "turn")
+    places = (rank_rows(order, ["conv_id"], ["last", "level", "turn", "call_id"], "position")
+              .select("conv_id", "call_id", "position"))
     quoted = lambda text: F.coalesce(F.substring(F.to_json(F.array(text)), F.lit(2), F.length(F.to_json(F.array(text))) - 2),
                                      F.lit("null"))
     whole = F.concat(F.lit('{"arguments":'), F.coalesce("checked.json", F.lit("null")), F.lit(',"id":'), quoted(F.col("call_id")),

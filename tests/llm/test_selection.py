@@ -4,6 +4,8 @@ All texts, pages and calls are made up for the tests."""
 import json
 import random
 import re
+import sys
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,3 +202,29 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert order == list(enumerate(["c2", "c6", "c7", "c0", "c8", "c9"]))
     assert got[1, "c8"]["level"] is None
     assert tool_calls.link_calls(spark.createDataFrame([], MESSAGES), SCHEMAS).count() == 0
+
+
+@pytest.mark.parametrize("block", [3, 1 << 14])
+def test_levels_equal_the_longest_chain_of_needs(spark, monkeypatch, block):
+    monkeypatch.setattr(tool_calls, "BLOCK_CALLS", block)
+    rng = random.Random(8)
+    needs = {(1, "a"): ["b"], (1, "b"): ["c"], (1, "c"): ["a"], (1, "d"): ["a"], (1, "e"): ["none"], (1, "f"): []}
+    for conv in (2, 3):
+        names = [f"c{i}" for i in range(14)]
+        rng.shuffle(names)  # so that needs also point to later turns
+        for i, name in enumerate(names):
+            needs[conv, name] = rng.sample(names[:i], min(i, rng.randrange(4)))
+    needs |= {(4, f"c{i}"): [f"c{i - 1}"] * 2 if i else [] for i in range(9 if block == 3 else 400)}
+
+    @lru_cache(None)
+    def level(conv, name, above=frozenset()):
+        if (conv, name) not in needs or name in above:
+            return None
+        found = [level(conv, n, above | {name} if conv == 1 else above) for n in needs[conv, name]]
+        return None if None in found else 1 + max(found, default=-1)
+
+    sys.setrecursionlimit(5000)
+    rows = [(c, int(n[1:] or 0) if n[1:] else 0, n, wanted) for (c, n), wanted in needs.items()]
+    calls = spark.createDataFrame(rows + rows[:3], "conv_id long, turn long, call_id string, needs array<string>")
+    got = {(r["conv_id"], r["call_id"]): r["level"] for r in tool_calls.call_levels(calls).collect()}
+    assert got == {k: level(*k) for k in needs if level(*k) is not None}
