@@ -25,7 +25,7 @@ FILLER = (
     "visitor would find between two links: a few plain sentences about the weather, the harbour and the old\n"
     "bridge, long enough that a file has the size of a real article. Whoever measures how fast pages are read\n"
     "should see mostly words like these and only now and then a link, since that is how most pages on the web\n"
-    "look.\n<p>\n"
+    "look. Then comes the next one.\n<p>\n"
 )
 LINK_OPEN = '<a HREF="'
 LINK_CLOSE = '.html"> This is a link </a>\n<p>\n'
