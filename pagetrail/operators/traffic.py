@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.times import hour_utc
+from pagetrail.functions.times import day_utc, hour_utc
 from pagetrail.operators.degrees import top_by
 from pagetrail.sources.pages import page_key
 
@@ -188,3 +188,35 @@ def served_pages_by_in_degree(vertices: DataFrame, in_degrees: DataFrame, classi
             .agg(_count().alias("pages"), F.count("requests").alias("served_pages"),
                  F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"))
             .withColumn("requests_per_page", F.col("requests") / F.col("pages")))
+
+
+def traffic_report(classified: DataFrame) -> DataFrame:
+    """One row for each UTC day with requests and one, ``all``, for the whole log:
+    ``(period, requests, ok, not_found, forbidden, bad_request, not_implemented,
+    bytes_served, clients, new_clients, objects, top_object)``.
+
+    ``clients`` are distinct known addresses and ``new_clients`` those first seen in the
+    period; ``top_object`` was served most often, of equal ones the first by its bytes.
+    Requests are added up by day, by day and client, and by day and object; the rest
+    comes from these sums, so no busy client or object fills a task."""
+    def periods(sums: DataFrame, *aggregates) -> DataFrame:
+        return sums.groupBy("period").agg(*aggregates).union(sums.groupBy(F.lit("all").alias("period")).agg(*aggregates))
+
+    dated = classified.withColumn("period", day_utc(F.col("received_at")).cast("string"))
+    n = lambda outcome: F.count_if(F.col("outcome") == outcome)
+    served = F.coalesce(F.sum(F.when(F.col("outcome") == "ok", F.col("size"))), F.lit(0))
+    requests = periods(dated, _count().alias("requests"), n("ok").alias("ok"), n("not_found").alias("not_found"),
+                       n("forbidden_country").alias("forbidden"), n("bad_request").alias("bad_request"),
+                       n("not_implemented").alias("not_implemented"), served.alias("bytes_served"))
+    seen = dated.where("client_ip <> ''").select("client_ip", "period").distinct()
+    first = seen.groupBy("client_ip").agg(F.min("period").alias("period"))
+    new = periods(first, _count().alias("new_clients"))
+    clients = seen.groupBy("period").agg(_count().alias("clients")).union(
+        first.groupBy(F.lit("all")).agg(_count()))
+    by_day = dated.where("outcome = 'ok'").groupBy("period", "object").agg(_count().alias("times"))
+    whole = by_day.groupBy(F.lit("all").alias("period"), "object").agg(F.sum("times").alias("times"))
+    objects = by_day.union(whole).groupBy("period").agg(
+        _count().alias("objects"), F.min_by("object", F.struct(-F.col("times"), "object")).alias("top_object"))
+    joined = requests.join(clients, "period", "left").join(new, "period", "left").join(objects, "period", "left")
+    return joined.fillna(0, ["clients", "new_clients", "objects"]).select(
+        *requests.columns, "clients", "new_clients", "objects", "top_object")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pagetrail.functions.times import iso_utc
 from pagetrail.operators import degrees as deg
 from pagetrail.operators import events as ev
 from pagetrail.operators import generate as gen
@@ -26,7 +27,7 @@ from pagetrail.operators.links import extract_links, filter_links, graph_edges
 from pagetrail.session import run_dir
 from pagetrail.sources import files as fl
 from pagetrail.sources import pages as pg
-from pagetrail.sources.stored import rank_rows
+from pagetrail.sources.stored import keep, rank_rows
 from pagetrail.sources.tables import http_requests, page_files, page_manifest, page_set, topic_messages
 
 log = logging.getLogger("pagetrail")
@@ -245,6 +246,15 @@ def write_json_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return fl.read_json_keys(spark, folder)
 
 
+def traffic_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the traffic report of the request log as a table and return it."""
+    fields = rq.request_fields(http_requests(spark, base_dir), columns=(*rq.DECISIVE, "client_ip", "received_at"))
+    classified = rq.classify(fields, rq.object_sizes(page_files(spark, base_dir)))
+    folder = run_dir(spark, "traffic_report")
+    tr.traffic_report(classified).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # --------------------------------------------------------------- events
 
 def consume_events(messages: DataFrame, out_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -316,6 +326,34 @@ def event_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return pair_events(http_requests(spark, base_dir), topic_messages(spark, base_dir))
 
 
+def rebuild_audit_log(requests: DataFrame, messages: DataFrame, out_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Write the complete audit log to ``out_dir`` as JSON lines: a record for every
+    event on the topic, once, and one for every blocked request whose event was lost.
+
+    An event doesn't name its request. Of those with the same country, file, path and
+    client, as many of the last requests count as lost as there are more requests than
+    events. ``out_dir`` must be a new folder, so a failed run leaves an earlier log
+    as it was. Returns the records with their ``source`` and ``source_id``."""
+    now = now or dt.datetime.now(dt.timezone.utc)
+    pairs = keep(pair_events(requests, messages), "event-pairs")
+    events = (ev.audit_records(ev.parse_events(messages, now), now).dropDuplicates(["message_id"])
+              .select(F.lit("event").alias("source"), F.col("message_id").alias("source_id"), *ev.AUDIT_FIELDS))
+    fixed = {"service": F.lit(ev.SERVICE), "event_type": F.lit(ev.AUDIT_EVENT_TYPE), "event_ts": iso_utc(F.col("received_at")),
+             "logged_at": ev.processing_time(now)}
+    lost = (pairs.where("message_id is null").withColumns(fixed)
+            .select(F.lit("request").alias("source"), F.col("request_id").cast("string").alias("source_id"), *ev.AUDIT_FIELDS))
+    records = keep(events.union(lost), "audit-records")
+    fl.write_json_lines(records.select(*ev.AUDIT_FIELDS), out_dir, keep_nulls=True)
+    return records
+
+
+def audit_log_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log as it was half a second into 16 March 2026."""
+    now = dt.datetime(2026, 3, 16, microsecond=500_000, tzinfo=dt.timezone.utc)
+    return rebuild_audit_log(http_requests(spark, base_dir), topic_messages(spark, base_dir),
+                             run_dir(spark, "audit_log_rebuild"), now)
+
+
 def merge_audit_log(messages: DataFrame, table: str, now: dt.datetime | None = None) -> DataFrame:
     """Add each valid message id not yet in the audit table at ``table``
     (Parquet) exactly once; existing rows are never changed, so reruns and

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetrail.operators import degrees as deg
 from pagetrail.operators import links as lk
+from pagetrail.operators import neighbourhoods as nb
 from pagetrail.operators import pagerank as pr
 from pagetrail.operators import traversal as tv
 from pagetrail.operators.links import graph_edges, stored_links
@@ -156,3 +157,15 @@ def hop_distance_from_hub(spark: SparkSession, base_dir: str, start: int = 0) ->
 
 def link_bow_tie(spark: SparkSession, base_dir: str) -> DataFrame:
     return tv.bow_tie(*edges_of(spark, base_dir))
+
+
+def page_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nb.page_reach(*edges_of(spark, base_dir))
+
+
+def link_cores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nb.link_cores(*edges_of(spark, base_dir))
+
+
+def link_triangles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nb.link_triangles(*edges_of(spark, base_dir))
