@@ -25,19 +25,15 @@ from pagetrail.sources.stored import keep, number_rows
 BUCKETS = 10_000
 #: At most so many labelled documents are read as examples of good text.
 MAX_TARGETS = 20_000
-#: Without a cut, a longer text's log weight is scaled down to that of this many n-grams.
-#: Else chance adds up over long texts and outweighs what sets texts apart.
-WEIGHED_NGRAMS = 100
-#: The number drawn is that of documents with at least this log weight: those
-#: not clearly unlike the target.
+#: A log weight is the mean log ratio of a text's n-grams, as if it had so many more
+#: that say nothing. So chance counts less in short texts, at no length abruptly.
+NEUTRAL_NGRAMS = 20
+#: Unless the caller says how many to draw, it is the number of documents with at
+#: least this log weight. Weights are scaled so that it falls where labelled
+#: documents that the target's model did not learn from are told apart best.
 MIN_LOG_WEIGHT = -20.0
-#: Texts are grouped by these numbers of n-grams. Each group's weights are scaled
-#: so that ``MIN_LOG_WEIGHT`` falls where labelled documents that the target's
-#: model did not learn from are told apart best.
-LENGTHS = (25, 50, 100)
-#: With fewer good or bad examples than this, a group takes the cut of all
-#: texts; if those are too few as well, it has none.
-MIN_EXAMPLES = 5
+#: The scale with fewer good or bad examples than ``MIN_EXAMPLES``.
+PLAIN_SCALE, MIN_EXAMPLES = 100.0, 5
 #: One in so many good examples is held out from the target's model.
 HELD_OUT = 4
 
@@ -105,9 +101,9 @@ def log_ratios(documents: DataFrame, targets: DataFrame) -> np.ndarray:
 
 
 def best_cut(good: np.ndarray, bad: np.ndarray) -> float | None:
-    """The mean log ratio below 0 that best tells good from bad, given how many of
-    each have a mean of -2.00, -1.99 and so on; the middle one of equally good
-    cuts, or None with too few examples."""
+    """The mean below 0 that best tells good from bad, given how many of each have a
+    mean of -2.00, -1.99 and so on; the middle one of equally good cuts, or None
+    with too few examples."""
     if min(good.sum(), bad.sum()) < MIN_EXAMPLES:
         return None
     right = np.cumsum(bad)[:-1] / bad.sum() - np.cumsum(good)[:-1] / good.sum()
@@ -115,44 +111,24 @@ def best_cut(good: np.ndarray, bad: np.ndarray) -> float | None:
     return (best[len(best) // 2] - 199) / 100
 
 
-def _group(buckets: np.ndarray) -> int:
-    return int(np.searchsorted(LENGTHS, len(buckets), "right"))
+def mean_ratio(text: Column, ratios: np.ndarray) -> Column:
+    """The mean log ratio of a text's n-grams, with ``NEUTRAL_NGRAMS`` more of 0."""
+    def mean(texts: pa.Array) -> pa.Array:
+        found = (ratios[ngram_buckets(t.as_py() or "")] for t in texts)
+        return pa.array([float(r.sum()) / (len(r) + NEUTRAL_NGRAMS) for r in found], pa.float64())
 
+    return F.arrow_udf(mean, "double")(text)
 
-def length_cuts(documents: DataFrame, held_out: DataFrame, ratios: np.ndarray) -> list[float | None]:
-    """The best cut of each group of lengths."""
-    def place(text: str) -> int | None:
-        buckets = ngram_buckets(text)
-        if not len(buckets):
-            return None
-        return _group(buckets) * 1000 + int(np.clip(np.floor(ratios[buckets].mean() * 100), -200, 0)) + 200
 
-    def places(texts: pa.Array) -> pa.Array:
-        return pa.array([place(t.as_py() or "") for t in texts], pa.int32())
-
-    measured = (documents.select("doc_id", "text").join(F.broadcast(held_out), "doc_id")
-                .select("good", F.arrow_udf(places, "int")("text").alias("place")).where("place is not null"))
-    counts = np.zeros((len(LENGTHS) + 1, 2, 201))
+def fit_scale(documents: DataFrame, held_out: DataFrame, ratios: np.ndarray) -> float:
+    """What turns mean log ratios into log weights."""
+    place = F.greatest(F.least(F.floor(100 * mean_ratio(F.col("text"), ratios)), F.lit(0)), F.lit(-200)) + 200
+    measured = documents.select("doc_id", "text").join(F.broadcast(held_out), "doc_id").select("good", place.alias("place"))
+    counts = np.zeros((2, 201))
     for good, at, n in measured.groupBy("good", "place").count().collect():
-        counts[at // 1000, int(good), at % 1000] = n
-    overall = best_cut(counts[:, 1].sum(axis=0), counts[:, 0].sum(axis=0))
-    return [best_cut(good, bad) or overall for bad, good in counts]
-
-
-def log_weight(text: Column, ratios: np.ndarray, cuts: list[float | None]) -> Column:
-    """How much likelier a text is under the target's model, as a logarithm
-    scaled by the cut for the text's length; 0 for a null or empty text."""
-    def weight(text: str) -> float:
-        buckets = ngram_buckets(text)
-        if not len(buckets):
-            return 0.0
-        cut = cuts[_group(buckets)]
-        return float(ratios[buckets].mean()) * (MIN_LOG_WEIGHT / cut if cut else min(len(buckets), WEIGHED_NGRAMS))
-
-    def weigh(texts: pa.Array) -> pa.Array:
-        return pa.array([weight(t.as_py() or "") for t in texts], pa.float64())
-
-    return F.arrow_udf(weigh, "double")(text)
+        counts[int(good), at] = n
+    cut = best_cut(counts[1], counts[0])
+    return MIN_LOG_WEIGHT / cut if cut else PLAIN_SCALE
 
 
 def gumbel(*key: Column | str, seed: int = 0) -> Column:
@@ -161,37 +137,39 @@ def gumbel(*key: Column | str, seed: int = 0) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def _draw(documents: DataFrame, labels: DataFrame, seed: int) -> tuple[DataFrame, Column, Column]:
+def _draw(documents: DataFrame, labels: DataFrame, number: int | None, seed: int) -> tuple[DataFrame, Column, Column]:
     """Every document's weight and score, the score as an expression over the
     documents, and what a kept document's score must reach."""
     limit_text_batches(documents.sparkSession)
     targets, held_out = split_labels(labels)
     ratios = log_ratios(documents, targets)
-    weight = log_weight(F.col("text"), ratios, length_cuts(documents, held_out, ratios))
+    weight = fit_scale(documents, held_out, ratios) * mean_ratio(F.col("text"), ratios)
     noise = gumbel("doc_id", F.xxhash64("text"), seed=seed)
     scored = keep(documents.select("doc_id", weight.alias("log_weight"), noise.alias("noise"))
                   .withColumn("score", F.col("log_weight") + F.col("noise")).drop("noise"), "importance")
-    drawn = scored.where(F.col("log_weight") >= MIN_LOG_WEIGHT).count()
+    drawn = scored.where(F.col("log_weight") >= MIN_LOG_WEIGHT).count() if number is None else min(number, scored.count())
     last = (number_rows(scored.select("score"), F.desc("score")).where(F.col("position") == drawn - 1).first()
             if drawn else None)
     return scored, weight + noise, F.lit(last["score"] if last else float("inf"))
 
 
-def resample(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """Draw documents by importance: ``(doc_id, log_weight, score, kept)``, where
-    ``score`` is the weight with noise.
+def resample(documents: DataFrame, labels: DataFrame, number: int | None = None, seed: int = 0) -> DataFrame:
+    """Draw ``number`` documents by importance: ``(doc_id, log_weight, score, kept)``,
+    where ``score`` is the weight with noise. By default all are drawn that are not
+    clearly unlike the target (``MIN_LOG_WEIGHT``).
 
     Documents that tie with the last one drawn are kept too, so rows that
-    repeat share their verdict. Without labels nothing is dropped."""
-    scored, _, least = _draw(documents, labels, seed)
+    repeat share their verdict. A null or empty text has weight 0. Without labels
+    all weights are 0, and by default nothing is dropped."""
+    scored, _, least = _draw(documents, labels, number, seed)
     return scored.withColumn("kept", F.col("score") >= least)
 
 
-def keep_drawn(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+def keep_drawn(documents: DataFrame, labels: DataFrame, number: int | None = None, seed: int = 0) -> DataFrame:
     """The documents drawn, with all their columns. Scores are computed again
     while the documents are read, which costs less than moving the texts to
     meet a list of verdicts."""
-    _, score, least = _draw(documents, labels, seed)
+    _, score, least = _draw(documents, labels, number, seed)
     return documents.select(F.struct("*").alias("doc"), score.alias("score")).where(F.col("score") >= least).select("doc.*")
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pagetrail.llm.expressions import let, words
 from pagetrail.sources.stored import number_rows
 
-FRACTION = 1 / 8
+#: With a quarter of the hashes, likeness is off by 0.05 at most on average for texts of
+#: 100 words or more; a sketch then takes about four characters a word.
+FRACTION = 1 / 4
 SHINGLE_WORDS = 5
 BLOCK_BITS = 9
 

@@ -7,6 +7,7 @@ whose HTTP header still gives the payload's length."""
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import hashlib
 import re
@@ -37,9 +38,12 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 def train_dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary from the beginnings of up to 1,000 pages, the
     same ones each time; empty if they hold too little text."""
-    sample = (pages.select("page_id", F.substring("html", 1, SAMPLE_CHARS).alias("html")).where("html <> ''")
-              .orderBy(F.xxhash64("page_id", "html"), "page_id").limit(SAMPLE_PAGES).collect())
-    texts = [row["html"].encode() for row in sample]
+    # Hashes choose the pages; only then are texts sent, and only theirs.
+    hashed = pages.where("html <> ''").select(F.xxhash64("page_id", "html").alias("hash"),
+                                              F.substring("html", 1, SAMPLE_CHARS).alias("html"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).agg(F.max("hash")).first()[0]
+    chosen = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("html").alias("html")).collect()
+    texts = [row["html"].encode() for row in sorted(chosen)]
     if sum(map(len, texts)) < 10 * DICTIONARY_BYTES:
         return b""
     return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
@@ -53,9 +57,10 @@ def _uri(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
-def _page_id(uri: str) -> int | None:
-    digits = re.fullmatch(r"<urn:page:(-?\d*)>", uri)[1]
-    return int(digits) if digits else None
+def _page_id(uri: str | None) -> int | None:
+    """The page that a record of ours stands for; null for other records."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", uri or "")
+    return int(found[1]) if found else None
 
 
 def _header(first: str, fields: dict[str, str | int | None]) -> bytes:
@@ -81,40 +86,65 @@ def format_record(page_id: int | None, url: str | None, payload: bytes, digest:
 
 def _split_header(data: bytes, first: str) -> tuple[dict[str, str], bytes]:
     head, end, rest = data.partition(b"\r\n\r\n")
-    start, *lines = head.decode().split("\r\n")
-    if not end or not start.startswith(first):
+    start, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    if not end or not start.startswith(first) or not all(":" in line for line in lines):
         raise ValueError(f"a header should begin with {first} and end with an empty line: {head[:80]!r}")
-    fields = dict(line.split(": ", 1) for line in lines)
-    return {name.lower(): value for name, value in fields.items()}, rest
+    fields = (line.split(":", 1) for line in lines)
+    return {name.strip().lower(): value.strip() for name, value in fields}, rest
+
+
+def _digest_error(payload: bytes, digest: str) -> bool:
+    """Whether a payload departs from a digest in hexadecimal digits or, as is common
+    for SHA-1, in base 32. Other algorithms are not checked."""
+    name, _, value = digest.partition(":")
+    if name.lower() not in ("sha1", "sha256", "md5"):
+        return False
+    want = hashlib.new(name.lower(), payload)
+    return value.lower() not in (want.hexdigest(), base64.b32encode(want.digest()).decode().lower())
 
 
 def parse_record(record: bytes) -> tuple:
     """A record's page id, URL, payload (None for a revisit), payload length,
-    digest, type and the page it refers to. Raises ValueError where headers,
-    lengths and payload don't fit together."""
+    digest, type, the page it refers to, and its own id. Raises ValueError where
+    headers, lengths and payload don't fit together.
+
+    The payload of an HTTP response or request is its body, that of any other record,
+    such as ``warcinfo``, the whole block."""
     warc, rest = _split_header(record, "WARC/1.")
     block, end = rest[:-4], rest[-4:]
     if end != b"\r\n\r\n" or len(block) != int(warc["content-length"]):
         raise ValueError(f"{warc.get('warc-record-id')}: the record's length is not {warc['content-length']}")
-    http, payload = _split_header(block, "HTTP/1.")
-    size, kind, digest = int(http["content-length"]), warc["warc-type"], warc["warc-payload-digest"]
-    digest = digest.removeprefix("sha256:")
-    refers_to = _page_id(warc["warc-refers-to"]) if kind == "revisit" else None
-    if kind == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"{warc['warc-record-id']}: the payload doesn't match its length and digest")
-    if kind not in ("response", "revisit") or kind == "revisit" and payload:
-        raise ValueError(f"{warc['warc-record-id']}: not a response, or a revisit with a payload")
-    return (_page_id(warc["warc-record-id"]), warc.get("warc-target-uri"), payload if kind == "response" else None,
-            size, digest, kind, refers_to)
+    kind, name, digest, http = warc["warc-type"], warc["warc-record-id"], warc.get("warc-payload-digest"), {}
+    payload = block
+    if block and kind in ("response", "revisit", "request") and warc.get("content-type", "").startswith("application/http"):
+        http, payload = _split_header(block, "" if kind == "request" else "HTTP/")
+    size = len(payload)
+    if kind == "revisit":
+        if payload:
+            raise ValueError(f"{name}: a revisit with a payload")
+        size = int(http["content-length"]) if "content-length" in http else None
+    elif "warc-truncated" not in warc:
+        # In a transfer encoding the length is not that of the stored body.
+        stated = None if "transfer-encoding" in http or kind == "request" else http.get("content-length")
+        if stated not in (None, str(size)) or digest and _digest_error(payload, digest):
+            raise ValueError(f"{name}: the payload doesn't match its length and digest")
+    return (_page_id(name), warc.get("warc-target-uri"), None if kind == "revisit" else payload, size,
+            digest and digest.removeprefix("sha256:"), kind, _page_id(warc.get("warc-refers-to")), name.strip("<>"))
 
 
 def read_frames(stream: NativeFile) -> Iterator[bytes]:
-    """The plain content of each frame after the dictionary."""
-    magic, size = struct.unpack("<II", stream.read(8))
-    if magic != DICTIONARY_MAGIC:
-        raise ValueError("the archive doesn't begin with a dictionary frame")
-    unpacker = zstandard.ZstdDecompressor(**_codec(stream.read(size)))
-    data = stream.read(READ_BYTES)
+    """The plain content of each frame. A skippable frame at the beginning holds the
+    dictionary, which may itself be compressed; archives without one are read too."""
+    start, codec = stream.read(8), {}
+    if start[:4] == struct.pack("<I", DICTIONARY_MAGIC):
+        dictionary, start = stream.read(struct.unpack("<I", start[4:])[0]), b""
+        if dictionary[:4] == zstandard.FRAME_HEADER:
+            dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
+        codec = _codec(dictionary)
+    elif start and start[:4] != zstandard.FRAME_HEADER:
+        raise ValueError("not a Zstandard archive")
+    unpacker = zstandard.ZstdDecompressor(**codec)
+    data = start + stream.read(READ_BYTES)
     while data:
         frame, parts = unpacker.decompressobj(), []
         while not frame.eof:
@@ -168,11 +198,13 @@ def write_archives(pages: DataFrame, folder: str, date: dt.datetime | None = Non
 
 def read_archives(files: DataFrame) -> DataFrame:
     """All records of the listed archives: ``(page_id, url, payload, payload_bytes,
-    payload_digest, record_type, refers_to)``. The payload of a revisit is null;
-    its length and digest are those of the page it refers to."""
+    payload_digest, record_type, refers_to, record_id)``. The payload of a revisit is
+    null; its length and digest are those of the page it refers to. Archives of other
+    makers can be listed too. Their records have no page id, digests other than SHA-256
+    keep the algorithm's name, and records of all types are returned."""
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                        ("record_type", pa.string()), ("refers_to", pa.int64())])
+                        ("record_type", pa.string()), ("refers_to", pa.int64()), ("record_id", pa.string())])
 
     def records(path: str) -> Iterator[tuple]:
         with open_for_seeking(path) as stream:
@@ -185,4 +217,4 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     return (files.select("path").repartition(max(1, files.count()))
             .mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, "
-                              "record_type string, refers_to long"))
+                              "record_type string, refers_to long, record_id string"))

@@ -87,7 +87,21 @@ def test_sketches_estimate_containment(spark):
     row = df.select(sketch.containment(a, b).alias("ab"), sketch.containment(a, c).alias("ac"),
                     sketch.containment(both, c).alias("merged"), F.size(a).alias("n")).first()
     assert (row["ab"], row["ac"], row["merged"]) == (1.0, 0.0, 1.0)
-    assert row["n"] == pytest.approx(1000, rel=0.15)
+    assert row["n"] == pytest.approx(2000, rel=0.1)
+
+
+def test_likeness_is_near_the_exact_share(spark):
+    rng = random.Random(3)
+    fresh = lambda n: [f"w{rng.random()}" for _ in range(n)]
+    rows, want = [], []
+    for n in range(100, 500, 2):
+        words, same = fresh(n), rng.randrange(n)
+        rows.append((" ".join(words), " ".join(words[:same] + fresh(n - same))))
+        want.append(max(0, same - 4) / (n - 4))
+    likeness = sketch.containment(sketch.sketch(F.col("a")), sketch.sketch(F.col("b")))
+    got = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(likeness).collect()]
+    errors = [abs(a - b) for a, b in zip(got, want)]
+    assert sum(errors) / len(errors) < 0.05 and max(errors) < 0.25
 
 
 def test_short_texts_are_found_in_long_ones(spark):

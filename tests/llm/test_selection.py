@@ -1,6 +1,8 @@
 """Importance resampling, quality rules, sharding, archives and tool calls.
 All texts, pages and calls are made up for the tests."""
 
+import base64
+import hashlib
 import json
 import random
 import re
@@ -8,6 +10,7 @@ import sys
 from functools import lru_cache
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from pagetrail.llm import host_rules, importance, sharding, tool_calls, warc
@@ -55,6 +58,24 @@ def test_resampling_drops_short_text_unlike_the_target(spark):
     assert found[True, 0]["n_right"] == found[True, 0]["n"] > 0
 
 
+def test_draws_follow_the_weights(spark):
+    weights = {"a": 1, "b": 2, "c": 5}
+    scores = spark.range(6000).select("id", *[(F.log(F.lit(w)) + importance.gumbel("id", F.lit(name))).alias(name)
+                                              for name, w in weights.items()])
+    first = scores.select(F.when((F.col("a") > F.col("b")) & (F.col("a") > F.col("c")), "a")
+                          .when(F.col("b") > F.col("c"), "b").otherwise("c").alias("first")).groupBy("first").count()
+    assert {r["first"]: r["count"] / 6000 for r in first.collect()} == pytest.approx({"a": 1 / 8, "b": 2 / 8, "c": 5 / 8}, abs=0.03)
+
+
+def test_a_number_of_documents_is_drawn(spark):
+    rng = random.Random(13)
+    docs = documents(spark, [(i, sentence(rng), "s") for i in range(90)] + [(100 + i, "| # " * 40, "s") for i in range(10)])
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 90, 2)], "doc_id long, quality int")
+    draws = [{r["doc_id"] for r in importance.keep_drawn(docs, labels, 30, seed).collect()} for seed in (0, 1)]
+    assert [len(d) for d in draws] == [30, 30] and draws[0] != draws[1] and max(draws[0] | draws[1]) < 100
+    assert importance.keep_drawn(docs, labels, 0).count() == 0 and importance.keep_drawn(docs, labels, 500).count() == 100
+
+
 def test_resampling_keeps_a_large_group_of_copies(spark):
     rng = random.Random(9)
     copied = sentence(rng, 250)
@@ -143,6 +164,34 @@ def test_archives_give_back_pages(spark, scratch, monkeypatch, enough):
     assert warc.read_archives(warc.write_archives(pages.where("false"), f"file://{scratch}")).count() == 0
 
 
+def test_archives_of_other_makers_are_read(spark, scratch):
+    body = "<p>größer</p>".encode()
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    record = lambda kind, more, block: (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID:<urn:uuid:{kind}>\r\n{more}"
+                                        f"Content-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+    http = "Content-Type: application/http; msgtype=response\r\n"
+    records = [record("warcinfo", "Content-Type: application/warc-fields\r\n", b"software: made up\r\n"),
+               record("request", http, b"GET / HTTP/1.1\r\nHost: x\r\n\r\n"),
+               record("response", f"{http}WARC-Payload-Digest: sha1:{sha1}\r\n", b"HTTP/1.1 200\r\nX-Long: a\r\n b\r\n\r\n" + body),
+               record("revisit", http + "WARC-Refers-To: <urn:uuid:response>\r\n", b"HTTP/1.1 304 Not Modified\r\n\r\n")]
+    packer = zstandard.ZstdCompressor()
+    with open(f"{scratch}/own.warc.zst", "wb") as file:
+        file.writelines(map(packer.compress, records))
+    got = warc.read_archives(spark.createDataFrame([(f"file://{scratch}/own.warc.zst",)], "path string")).collect()
+    assert [(r["record_id"], r["page_id"], r["record_type"], r["payload_bytes"]) for r in got] == [
+        ("urn:uuid:warcinfo", None, "warcinfo", 19), ("urn:uuid:request", None, "request", 0),
+        ("urn:uuid:response", None, "response", len(body)), ("urn:uuid:revisit", None, "revisit", None)]
+    assert (bytes(got[2]["payload"]), got[2]["payload_digest"]) == (body, f"sha1:{sha1}")
+    with pytest.raises(ValueError):
+        warc.parse_record(records[2].replace(b"gr", b"Gr"))
+
+
+def test_dictionary_depends_on_the_pages_alone(spark):
+    rng = random.Random(12)
+    pages = spark.createDataFrame([(i, "u", sentence(rng, 300), "") for i in range(400)], PAGES)
+    assert warc.train_dictionary(pages.repartition(1)) == warc.train_dictionary(pages.repartition(40, "html")) != b""
+
+
 def test_damaged_records_are_refused():
     record = warc.format_record(1, "u", b"payload", "0" * 64, None, "2026-01-01T00:00:00Z")
     for damaged in (record, record[:-5] + record[-4:], record.replace(b"WARC/1.1", b"HTTP/1.1"), b""):
