@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetrail.operators import authority
 from pagetrail.operators import degrees as deg
 from pagetrail.operators import links as lk
 from pagetrail.operators import neighbourhoods as nb
@@ -169,3 +170,7 @@ def link_cores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def link_triangles(spark: SparkSession, base_dir: str) -> DataFrame:
     return nb.link_triangles(*edges_of(spark, base_dir))
+
+
+def hubs_and_authorities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return authority.hubs_and_authorities(*edges_of(spark, base_dir))

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetrail.operators import cache
 from pagetrail.operators import degrees as deg
 from pagetrail.operators import navigation as nav
 from pagetrail.operators import requests as rq
 from pagetrail.operators import traffic as tr
 from pagetrail.operators.links import graph_edges, linked_objects
+from pagetrail.sources.stored import keep
 from pagetrail.sources.tables import http_requests, page_files, page_manifest, page_set
 
 
@@ -153,3 +155,8 @@ def followed_links(spark, base_dir):
 
 def client_visits(spark, base_dir):
     return nav.client_visits(report_input(spark, base_dir, "client_ip", "received_at"))
+
+
+def cache_hit_curve(spark, base_dir):
+    served = report_input(spark, base_dir, "received_at").where("outcome = 'ok'")
+    return cache.cache_hit_curve(keep(served.select("request_id", "received_at", "object"), "served"))
