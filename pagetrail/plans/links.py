@@ -15,6 +15,7 @@ from pagetrail.operators import degrees as deg
 from pagetrail.operators import links as lk
 from pagetrail.operators import neighbourhoods as nb
 from pagetrail.operators import pagerank as pr
+from pagetrail.operators import similar
 from pagetrail.operators import traversal as tv
 from pagetrail.operators.links import graph_edges, stored_links
 from pagetrail.sources import pages as pg
@@ -174,3 +175,7 @@ def link_triangles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hubs_and_authorities(spark: SparkSession, base_dir: str) -> DataFrame:
     return authority.hubs_and_authorities(*edges_of(spark, base_dir))
+
+
+def co_linked_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar.co_linked_pages(edges_of(spark, base_dir)[1])

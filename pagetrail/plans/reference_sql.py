@@ -168,6 +168,13 @@ SELECT src, dst, count(*) AS links, min(pos) AS first_pos FROM edges GROUP BY sr
 pairs AS (SELECT src, dst, count(*) AS n FROM edges WHERE src <> dst GROUP BY src, dst)
 SELECT a.src AS a, a.dst AS b, a.n AS ab_links, b.n AS ba_links
 FROM pairs a JOIN pairs b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst""",
+    "co_linked_pages": LINKS_CTE + """,
+linkers AS (SELECT DISTINCT dst, src FROM edges),
+n AS (SELECT dst, count(*) AS linkers FROM linkers GROUP BY dst),
+s AS (SELECT a.dst AS a, b.dst AS b, count(*) AS shared
+      FROM linkers a JOIN linkers b ON a.src = b.src AND a.dst < b.dst GROUP BY a.dst, b.dst)
+SELECT a, b, shared, x.linkers + y.linkers - shared AS linkers, shared / (x.linkers + y.linkers - shared) AS similarity
+FROM s JOIN n x ON x.dst = a JOIN n y ON y.dst = b WHERE 5 * shared >= x.linkers + y.linkers - shared""",
     "broken_links": LINKS_CTE + """
 SELECT src AS page_id, count(*) FILTER (WHERE dst IS NULL OR dst NOT IN (SELECT page_id FROM v)) AS broken,
        count(*) AS links
@@ -216,6 +223,14 @@ FROM c WHERE outcome = 'ok' GROUP BY object ORDER BY requests DESC, object LIMIT
 SELECT object, count(*) AS requests, count(*) * max(size) AS bytes,
        min(received_at) AS first_served, max(received_at) AS last_served
 FROM c WHERE outcome = 'ok' GROUP BY object""",
+    "cache_hit_curve": REQUESTS_CTE + """,
+served AS (SELECT object, row_number() OVER (ORDER BY received_at, request_id) AS turn FROM c WHERE outcome = 'ok'),
+again AS (SELECT turn, lag(turn) OVER (PARTITION BY object ORDER BY turn) AS last FROM served),
+distances AS (SELECT again.turn, count(DISTINCT object) AS distance
+              FROM again JOIN served ON served.turn >= again.last AND served.turn < again.turn GROUP BY again.turn)
+SELECT distance AS cache_objects, CAST(sum(count(*)) OVER (ORDER BY distance) AS BIGINT) AS hits,
+       sum(count(*)) OVER (ORDER BY distance) / (SELECT count(*) FROM served) AS hit_rate
+FROM distances GROUP BY distance""",
     "missing_file_requests": REQUESTS_CTE + """
 SELECT object, count(*) AS requests, min(received_at) AS first_seen, max(received_at) AS last_seen
 FROM c WHERE outcome = 'not_found' GROUP BY object""",
