@@ -196,9 +196,9 @@ def generate_corpus(vertices: DataFrame, folder: str, max_refs: int = 250, seed:
     ``{folder}/{prefix}/{page_id}.html`` file per page, and return
     ``(page_id, object_key, content)``."""
     links = gen.generate_links(vertices, max_refs, seed)
-    pages = gen.render_pages(vertices, links).select(
+    pages = keep(gen.render_pages(vertices, links).select(
         "page_id", pg.page_key(F.col("page_id"), prefix).alias("object_key"),
-        F.encode("html", "UTF-8").alias("content")).persist(StorageLevel.MEMORY_AND_DISK)
+        F.encode("html", "UTF-8").alias("content")), "generated-pages")
     fl.write_page_files(pages, f"{folder.rstrip('/')}/{prefix.strip('/')}")
     return pages
 
@@ -223,7 +223,7 @@ def handle_requests(requests: DataFrame, files: DataFrame, out_dir: str, prefix:
     event message per blocked request (``{out_dir}/events``, one JSON
     text per line)."""
     fields = rq.request_fields(requests, prefix, blocklist)
-    classified = rq.classify(fields, rq.object_sizes(files)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = keep(rq.classify(fields, rq.object_sizes(files)), "classified-requests")
     records = rq.access_log(classified)
     fl.write_json_lines(records, f"{out_dir}/access_log")
     events = rq.forbidden_events(classified)
@@ -263,7 +263,7 @@ def consume_events(messages: DataFrame, out_dir: str, now: dt.datetime | None =
     and invalid deliveries with their raw bytes to ``{out_dir}/rejects``.
     Returns the audit records, one per valid delivery."""
     now = now or dt.datetime.now(dt.timezone.utc)  # one time for what is written and returned
-    parsed = ev.parse_events(messages, now).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = keep(ev.parse_events(messages, now), "parsed-events")
     audit = ev.audit_records(parsed, now)
     fl.write_json_lines(audit.select(*ev.AUDIT_FIELDS), f"{out_dir}/audit", keep_nulls=True, mode="append")
     ev.alert_lines(parsed).select("line").write.mode("append").text(f"{out_dir}/alerts")
