@@ -9,18 +9,20 @@ from pyspark.sql import SparkSession
 
 BATCH_ROWS = 5000
 BATCH_BYTES = 4 << 20
-#: Rows of text that a Python worker gets at once.
-TEXT_ROWS = 1000
+#: What a Python worker gets at once: rows of text, and bytes.
+TEXT_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 16 << 20}
 
 
 def limit_text_batches(spark: SparkSession) -> None:
-    """Have the session send at most 1,000 rows at once to Python workers. Spark's
-    default of 10,000 whole texts is held several times over, by the executor
-    and by each of its workers. A lower setting is kept. The setting stays, since
-    Spark reads it only when a query runs."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= TEXT_ROWS:
-        spark.conf.set(name, str(TEXT_ROWS))
+    """Have the session send at most 1,000 rows and about 16 MB at once to Python
+    workers; a single longer text goes alone. Spark's default of 10,000 whole texts is held
+    several times over, by the executor and by each of its workers. Lower settings are
+    kept. The settings stay, since Spark reads them only when a query runs."""
+    # The byte setting may have a unit, such as 64m; a plain number means the same in both.
+    number = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name, limit in TEXT_LIMITS.items():
+        if not 0 < number(spark.conf.get(name)) <= limit:
+            spark.conf.set(name, str(limit))
 
 
 def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

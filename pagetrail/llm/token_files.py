@@ -10,9 +10,10 @@ ids: one byte for each (1 if null), then 8 bytes for each."""
 
 from __future__ import annotations
 
+import json
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from pagetrail.llm.arrow import in_batches
+from pagetrail.llm.arrow import in_batches, limit_text_batches
 from pagetrail.llm.storage import create, open_for_seeking
 from pagetrail.sources.stored import keep
 from pagetrail.llm.word_encoder import encoder
@@ -103,14 +104,20 @@ class TokenFile:
 
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id: int) -> DataFrame:
     """Encode each whole text, append ``end_id`` and write the ids to files in
-    ``folder``. Returns the list of files, ``(path, first, n_docs, n_tokens)``:
-    ``first`` is the number of ids in the files before.
+    ``folder``. Returns the list of files, ``(path, first, n_docs, n_tokens, first_doc,
+    last_doc)``: ``first`` is the number of ids in the files before, the last two are the
+    smallest and largest document id, null if the file has none.
 
     A null text is empty; null ids come first, and rows of one id are ordered
     by their text's hash. ``tokenizer`` is the tokenizer's JSON."""
     end = struct.pack("<I", end_id)
     schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("path", pa.string()),
-                        ("n_docs", pa.int64()), ("n_tokens", pa.int64())])
+                        ("n_docs", pa.int64()), ("n_tokens", pa.int64()), ("first_doc", pa.int64()), ("last_doc", pa.int64())])
+    limit_text_batches(documents.sparkSession)
+
+    def row_of(part: int, number: int, path: str, file: TokenFileWriter) -> tuple:
+        known = [x for x in file.doc_ids if x is not None] or [None]
+        return part, number, path, len(file.doc_ids), file.tokens, known[0], known[-1]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, written, out = encoder(tokenizer).encode, TaskContext.get().partitionId(), [], None
@@ -122,30 +129,40 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
                 out.add(doc_id, ids + end)
                 if out.packed >= FILE_BYTES:
                     out.close()
-                    written.append((part, len(written), path, len(out.doc_ids), out.tokens))
+                    written.append(row_of(part, len(written), path, out))
                     out = None
         if out is not None:
             out.close()
-            written.append((part, len(written), path, len(out.doc_ids), out.tokens))
+            written.append(row_of(part, len(written), path, out))
         yield from in_batches(written, schema)
 
     files = keep(documents.select("doc_id", "text").orderBy("doc_id", F.xxhash64("text"))
-                 .mapInArrow(write, "part int, number int, path string, n_docs long, n_tokens long"), "token-files")
+                 .mapInArrow(write, "part int, number int, path string, n_docs long, n_tokens long, first_doc long, last_doc long"),
+                 "token-files")
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"),
-                        "n_docs", "n_tokens")
+                        "n_docs", "n_tokens", "first_doc", "last_doc")
 
 
-def read_token_files(files: DataFrame) -> DataFrame:
+def read_token_files(files: DataFrame, doc_ids: Collection[int] | None = None) -> DataFrame:
     """All documents of the listed files: ``(doc_id, start, ids)``. ``start``
-    counts the ids of all documents before it."""
+    counts the ids of all documents before it.
+
+    Given ``doc_ids``, only files that can hold one of them are opened, and only these
+    documents are unpacked, each row of a repeated id. Ids that no file has are left out."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
+    wanted = None if doc_ids is None else frozenset(doc_ids)
+    if wanted is not None:
+        ids = F.from_json(F.lit(json.dumps(sorted(wanted))), "array<long>")
+        files = files.where(F.exists(ids, lambda x: x.between(F.col("first_doc"), F.col("last_doc"))))
+
     def documents_of(path: str, first: int) -> Iterator[tuple]:
         with open_for_seeking(path) as stream:
             file = TokenFile(stream)
             for i, doc_id in enumerate(file.doc_ids):
-                yield doc_id, first + int(file.starts[i]), file.ids(i)
+                if wanted is None or doc_id in wanted:
+                    yield doc_id, first + int(file.starts[i]), file.ids(i)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,12 +5,14 @@ import os
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pagetrail.llm import byte_bpe, packing, token_files
+from pagetrail.llm.arrow import limit_text_batches
 from pagetrail.llm.storage import open_for_seeking
 from pagetrail.llm.word_encoder import WordEncoder
 
@@ -72,6 +74,10 @@ def test_token_files_give_back_each_document(spark, scratch):
     whole = Tokenizer.from_str(spec)
     whole.encode_special_tokens = True
     assert all(numbers(r["ids"])[:-1] == whole.encode(by_id[r["doc_id"]] or "").ids for r in got)
+    wanted = {3, 8, rows[0][0], 10 ** 7}
+    some = token_files.read_token_files(files, wanted).orderBy("start").collect()
+    assert some == [r for r in got if r["doc_id"] in wanted] and len(some) == 4
+    assert token_files.read_token_files(files, []).collect() == []
     with pytest.raises(ValueError, match="seek table"), open_for_seeking(f"file://{__file__}") as stream:
         token_files.TokenFile(stream)
     path = files.first()["path"].removeprefix("file://")
@@ -127,3 +133,12 @@ def test_packing_places_every_token_once(spark, monkeypatch):
             at += length
         assert at <= 64
     assert packing.pack_documents(documents(spark, []), spec).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    limit_text_batches(spark)
+    long = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("long text "), 200_000).alias("text"))
+    sizes = long.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows]}) for b in batches), "rows long")
+    rows = [r["rows"] for r in sizes.collect()]
+    assert sum(rows) == 40 and max(rows) <= 9
