@@ -34,15 +34,23 @@ MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_CHARS = 16_000_000
 
 
+#: A tokenizer must encode these alike as a whole and word by word.
+PROBES = ("The reader's notes, taken twice:  once at 3.14 (x+y), once\n\tnaïvely...", "of the of the in the", " a  b\u3000c ")
+
+
 class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids. ``spec`` is the
-    tokenizer's JSON; strings of its special tokens count as plain text."""
+    tokenizer's JSON; strings of its special tokens count as plain text. A tokenizer
+    that merges across words is refused with a ``ValueError``."""
 
     def __init__(self, spec: str, cached_words: int = MAX_CACHED_WORDS):
         self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         self._forget()
+        for text, ids in zip(PROBES, self.encode(PROBES)):
+            if np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() != ids:
+                raise ValueError("this tokenizer does not encode each word on its own")
 
     def _forget(self) -> None:
         # A word's number is its place in ``sizes`` and ``starts``, which say

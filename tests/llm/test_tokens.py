@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from pagetrail.llm import byte_bpe, packing, token_files
 from pagetrail.llm.arrow import limit_text_batches
@@ -43,6 +44,13 @@ def test_words_encode_like_whole_texts(name):
         assert numbers(ids) == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_a_tokenizer_that_merges_across_words_is_refused():
+    merges = [("o", "f"), ("t", "h"), ("th", "e"), (" ", "the"), ("of", " the")]
+    words = Tokenizer(BPE({t: i for i, t in enumerate([*"ofthe ", *map("".join, merges)])}, merges))
+    with pytest.raises(ValueError, match="on its own"):
+        WordEncoder(words.to_str())
+
+
 def test_ranks_encode_like_their_own_library(spark):
     tokens = byte_bpe.read_ranks()
     own = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={},
