@@ -76,7 +76,9 @@ def generate_links(vertices: DataFrame, max_refs: int = 250, seed: int = 0) -> D
     slots = pages.select(F.col("page_id").alias("src"),
                          F.explode(F.sequence(F.lit(0), (degree - 1).cast("int"))).alias("pos"))
     picks = slots.withColumn("idx", F.pmod(_draw(seed_col, F.col("src"), F.col("pos")), F.lit(n)))
-    return (picks.join(pages.withColumnRenamed("page_id", "dst"), "idx")
+    # Spark takes the exploded slots for as small as the pages and would broadcast them,
+    # so the hint names the pages as the side to look up, within each partition.
+    return (picks.join(pages.withColumnRenamed("page_id", "dst").hint("shuffle_hash"), "idx")
             .select("src", F.col("pos").cast("int"), "dst"))
 
 
