@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetrail.operators.pagerank import fixed_partitions, rank_partitions
 from pagetrail.sources.stored import keep
 
 #: Precision of the sketches: the standard error is 0.8 %.
@@ -51,19 +53,26 @@ def link_cores(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     Neighbours are counted by core before they are put in order, so a page with very
     many of them is no large group."""
     near = _neighbours(edges)
-    counts = near.groupBy("page_id").agg(F.count(F.lit(1)).alias("neighbours"))
-    cores = keep(counts.withColumn("core", F.col("neighbours")), "cores")
-    while True:
-        seen = near.join(cores.select(F.col("page_id").alias("other"), F.col("core").alias("level")), "other")
-        own = seen.join(cores, "page_id").groupBy("page_id", "neighbours", "core", F.least("level", "core").alias("level")).agg(
-            F.count(F.lit(1)).alias("pages"))
-        from_above = Window.partitionBy("page_id").orderBy(F.desc("level"))
-        supported = F.least("level", F.sum("pages").over(from_above))
-        lowered = keep(own.withColumn("supported", supported).groupBy("page_id", "neighbours", "core")
-                       .agg(F.max("supported").alias("lower")), "cores")
-        cores = lowered.select("page_id", "neighbours", F.col("lower").alias("core"))
-        if lowered.where("lower < core").isEmpty():
-            break
+    cores = keep(near.groupBy("page_id").agg(F.count(F.lit(1)).alias("neighbours")), "neighbour-counts").withColumn(
+        "core", F.col("neighbours"))
+    spark = near.sparkSession
+    parts = rank_partitions(near.count(), spark.sparkContext.defaultParallelism)
+    # The pairs stay where they are and only cores come to them. Broadcasting the cores
+    # would send all of them through Spark's driver in every round.
+    with fixed_partitions(spark, parts):
+        placed = near.repartition(parts, "other").persist(StorageLevel.MEMORY_AND_DISK)
+        while True:
+            levels = cores.select(F.col("page_id").alias("other"), F.col("core").alias("level"))
+            seen = (placed.join(levels, "other").select("page_id", "level").repartition(parts, "page_id")
+                    .groupBy("page_id", "level").agg(F.count(F.lit(1)).alias("pages")))
+            from_above = Window.partitionBy("page_id").orderBy(F.desc("level"))
+            supported = F.least("level", F.sum("pages").over(from_above))
+            lower = seen.withColumn("supported", supported).groupBy("page_id").agg(F.max("supported").alias("lower"))
+            lowered = keep(cores.join(lower, "page_id"), "cores")
+            cores = lowered.select("page_id", "neighbours", F.col("lower").alias("core"))
+            if lowered.where("lower < core").isEmpty():
+                break
+        placed.unpersist()
     zero = F.lit(0).cast("long")
     return vertices.join(cores, "page_id", "left").select(
         "page_id", F.coalesce("neighbours", zero).alias("neighbours"), F.coalesce("core", zero).alias("core"))

@@ -43,3 +43,14 @@ def graph_files(spark, adjacency):
     """Page files whose links are exactly the given adjacency lists."""
     return files(spark, {f"html-pages/{src}.html": "".join(f'<a HREF="{d}.html">x</a>\n' for d in targets)
                          for src, targets in adjacency.items()})
+
+
+def kept_plans(monkeypatch, module):
+    """The plans of all tables that ``module`` stores from now on."""
+    plans, keep = [], module.keep
+
+    def noted(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, job)
+    monkeypatch.setattr(module, "keep", noted)
+    return plans
