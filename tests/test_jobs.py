@@ -9,7 +9,7 @@ import os
 from pagetrail.plans import jobs
 from pagetrail.sources.tables import page_set
 
-from .conftest import T0, files, manifest
+from .conftest import T0, files, kept_plans, manifest
 
 NOW = dt.datetime(2026, 3, 9, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -73,3 +73,17 @@ def test_ingest_writes_page_table_and_reports(spark, scratch):
     assert report.pages.count() == 4
     assert [r["page_id"] for r in report.missing.collect()] == [4]
     assert sorted((r["page_id"], r["problem"]) for r in report.invalid.collect()) == [(2, "empty"), (3, "bad_utf8")]
+
+
+def test_traffic_report_classifies_the_log_once_without_sorting_it(spark, scratch, monkeypatch):
+    schema = ("request_id long, received_at timestamp, method string, path string, "
+              "query map<string,string>, headers map<string,string>, remote_addr string")
+    rows = [(i, T0, "GET", f"/html-pages/{i % 3}.html", None, {}, f"198.51.100.{i % 2}") for i in range(6)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/http_requests.parquet")
+    files(spark, {"html-pages/0.html": "zero", "html-pages/1.html": "1"}).write.parquet(f"{scratch}/page_files.parquet")
+    plans = kept_plans(monkeypatch, jobs)
+    report = {r["period"]: r for r in jobs.traffic_report(spark, scratch).collect()}
+    assert report.keys() == {"all", "2026-03-02"}
+    assert all((r["requests"], r["ok"], r["not_found"], r["bytes_served"], r["clients"], r["top_object"])
+               == (6, 4, 2, 10, 2, "html-pages/0.html") for r in report.values())
+    assert len(plans) == 1 and "ShuffledHashJoin" in plans[0] and "Sort" not in plans[0]
