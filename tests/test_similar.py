@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from pagetrail.operators.similar import co_linked_pages
+from pagetrail.operators.similar import co_linked_pages, likely_pairs
 
 
 def graphs():
@@ -29,3 +29,12 @@ def test_equals_comparing_all_pairs(spark, links, block):
             want.append((a, b, shared, either, shared / either))
     got = co_linked_pages(spark.createDataFrame(links, "src long, dst long"), block_pages=block)
     assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_pairs_that_meet_once_by_chance_are_not_counted_in_full(spark):
+    # Pages of a 7 x 7 grid; each row, column and diagonal has a linker, so two pages share one at most.
+    links = [(x * 7 + y, kind * 7 + line) for x in range(7) for y in range(7)
+             for kind, line in enumerate([x, y, (x + y) % 7, (x + 2 * y) % 7])]
+    twins = [(page, linker) for page in (100, 101) for linker in range(40, 44)]
+    got = likely_pairs(spark.createDataFrame(links + twins, "page_id long, linker long"))
+    assert [tuple(r) for r in got.collect()] == [(100, 101, 8)]
