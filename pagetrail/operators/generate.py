@@ -82,13 +82,22 @@ def generate_links(vertices: DataFrame, max_refs: int = 250, seed: int = 0) -> D
             .select("src", F.col("pos").cast("int"), "dst"))
 
 
-def render_pages(vertices: DataFrame, edges: DataFrame, filler: str = FILLER) -> DataFrame:
-    """``(page_id, html)``: each page's links in document order, each
-    preceded by ``filler``, between the fixed header and footer."""
+def link_lists(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(page_id, links)``: each page's link targets in document order, null if it has none."""
     lists = (edges.groupBy(F.col("src").alias("page_id"))
              .agg(F.array_sort(F.collect_list(F.struct("pos", "dst"))).alias("links")))
-    def anchor(link):
-        return F.concat(F.lit(filler + LINK_OPEN), link["dst"].cast("string"), F.lit(LINK_CLOSE))
-    body = F.coalesce(F.array_join(F.transform("links", anchor), ""), F.lit(""))
-    return (vertices.join(lists, "page_id", "left")
-            .select("page_id", F.concat(F.lit(PAGE_HEADER), body, F.lit(PAGE_FOOTER)).alias("html")))
+    return vertices.join(lists, "page_id", "left").select("page_id", F.col("links.dst").alias("links"))
+
+
+def page_html(links: Column, filler: str = FILLER) -> Column:
+    """The page with these link targets, each link preceded by ``filler``, between the
+    fixed header and footer."""
+    def anchor(dst):
+        return F.concat(F.lit(filler + LINK_OPEN), dst.cast("string"), F.lit(LINK_CLOSE))
+    body = F.coalesce(F.array_join(F.transform(links, anchor), ""), F.lit(""))
+    return F.concat(F.lit(PAGE_HEADER), body, F.lit(PAGE_FOOTER))
+
+
+def render_pages(vertices: DataFrame, edges: DataFrame, filler: str = FILLER) -> DataFrame:
+    """``(page_id, html)``: every page of ``vertices`` with its links in document order."""
+    return link_lists(vertices, edges).select("page_id", page_html(F.col("links"), filler).alias("html"))
