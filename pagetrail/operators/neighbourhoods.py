@@ -6,10 +6,12 @@ to the other, in either direction and however often."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetrail.operators.pagerank import fixed_partitions, rank_partitions
@@ -19,21 +21,49 @@ from pagetrail.sources.stored import keep
 SKETCH_BITS = 14
 
 
-def page_reach(vertices: DataFrame, edges: DataFrame, steps: int = 4) -> DataFrame:
+#: Links whose sketches are moved at once, at most 16 GB of them, and the most passes for it.
+PASS_LINKS, MAX_PASSES = 1_000_000, 16
+
+
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query as soon as it ends."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, saved)
+
+
+def page_reach(vertices: DataFrame, edges: DataFrame, steps: int = 4, pass_links: int = PASS_LINKS) -> DataFrame:
     """``(page_id, steps, reached)``: about how many pages a reader gets to from each
     page with at most 1, 2, ... links, the page itself included.
 
     Every page has a sketch of the pages it reaches. With each step it takes in the
     sketches of the pages it links to. Sketches of few pages are small and exact, and
-    none grows beyond 16 KB, however much a page reaches."""
+    none grows beyond 16 KB, however much a page reaches.
+
+    Each link moves a sketch, far more than the graph itself. So a step takes the pages in
+    several passes, and the disk holds the moved sketches of one pass only."""
     # A link to itself keeps what a page has reached so far.
     links = keep(edges.select("src", "dst").union(vertices.select("page_id", "page_id")).distinct(), "reach-links")
+    passes = max(1, min(MAX_PASSES, -(-links.count() // pass_links)))
+    turn = F.pmod(F.xxhash64("src"), F.lit(passes))
     sketches, reached = vertices.groupBy("page_id").agg(F.hll_sketch_agg("page_id", SKETCH_BITS).alias("sketch")), []
-    for step in range(1, steps + 1):
-        sketches = keep(links.join(sketches.withColumnRenamed("page_id", "dst"), "dst").groupBy(F.col("src").alias("page_id"))
-                        .agg(F.hll_union_agg("sketch").alias("sketch")), "reach-sketches")
-        reached.append(sketches.select("page_id", F.lit(step).alias("steps"),
-                                       F.hll_sketch_estimate("sketch").cast("double").alias("reached")))
+    with _freed_shuffles(links.sparkSession):
+        for step in range(1, steps + 1):
+            known = sketches.withColumnRenamed("page_id", "dst")
+            merged = [links.where(turn == i).join(known, "dst").groupBy(F.col("src").alias("page_id"))
+                      .agg(F.hll_union_agg("sketch").alias("sketch")) for i in range(passes)]
+            estimate = F.hll_sketch_estimate("sketch").cast("double").alias("reached")
+            if step == steps:
+                sketches = reduce(DataFrame.union, [keep(part.select("page_id", estimate), "reached") for part in merged])
+                estimate = F.col("reached")
+            else:
+                sketches = reduce(DataFrame.union, [keep(part, "reach-sketches") for part in merged])
+            reached.append(sketches.select("page_id", F.lit(step).alias("steps"), estimate))
     return reduce(DataFrame.union, reached)
 
 
